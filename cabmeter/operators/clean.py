@@ -49,7 +49,8 @@ def iqr_fences(
 def fence_values(df: DataFrame, column: str = "trip_duration", **kwargs) -> tuple[Column, Column]:
     """(lower, upper) fences of ``column`` as scalar-subquery columns."""
     fences = iqr_fences(df, column, **kwargs)
-    return fences.select("lower_fence").scalar(), fences.select("upper_fence").scalar()
+    both = fences.select(F.struct("lower_fence", "upper_fence").alias("f")).scalar()
+    return both.getField("lower_fence"), both.getField("upper_fence")
 
 
 def find_outliers(df: DataFrame, column: str = "trip_duration", **kwargs) -> DataFrame:
