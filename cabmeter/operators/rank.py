@@ -28,19 +28,19 @@ def with_global_position(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ided = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
+    ided = ranged.withColumn("_gp_mid", F.monotonically_increasing_id()).withColumns(
         {
-            "_part": F.shiftright(F.col("_mid"), _POS_BITS),
-            "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
+            "_gp_part": F.shiftright(F.col("_gp_mid"), _POS_BITS),
+            "_gp_pos": F.col("_gp_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
         }
     )
-    counts = ided.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    counts = ided.groupBy("_gp_part").agg(F.count(F.lit(1)).alias("_gp_cnt"))
+    before = Window.orderBy("_gp_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_gp_part", F.coalesce(F.sum("_gp_cnt").over(before), F.lit(0)).alias("_gp_off"))
     # One row per range partition: its size is bounded by n, not by the data.
-    out = ided.join(F.broadcast(offsets), "_part")
-    out = out.withColumn(position_col, (F.col("_off") + F.col("_pos")).cast("bigint"))
-    return out.drop("_mid", "_part", "_pos", "_off")
+    out = ided.join(F.broadcast(offsets), "_gp_part")
+    out = out.withColumn(position_col, (F.col("_gp_off") + F.col("_gp_pos")).cast("bigint"))
+    return out.drop("_gp_mid", "_gp_part", "_gp_pos", "_gp_off")
 
 
 def exact_group_quantiles(
