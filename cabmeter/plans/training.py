@@ -78,7 +78,7 @@ def _fit_linear(train: DataFrame) -> FittedModel:
     return fit_linear(train, MODEL_INPUTS, LABEL, PRED)
 
 
-def _fit_forest(train: DataFrame, max_depth: int = 12, num_trees: int = 200) -> FittedModel:
+def _fit_forest(train: DataFrame, max_depth: int = 10, num_trees: int = 200) -> FittedModel:
     return fit_forest(train, MODEL_INPUTS, LABEL, PRED, num_trees=num_trees, max_depth=max_depth)
 
 
@@ -107,14 +107,14 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary("linear_regression", _fit_linear(train), train, valid)
 
 
-def random_forest(spark: SparkSession, data_dir: str, max_depth: int = 12, save_to: str | None = None) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, max_depth: int = 10, save_to: str | None = None) -> DataFrame:
     train, valid = shared_split(taxi_trips(spark, data_dir))
     model = _fit_forest(train, max_depth)
     model.model.write().overwrite().save(save_to or scratch_path(spark, "random-forest"))
     return _summary("random_forest", model, train, valid).drop("r2")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, max_depth: int = 12) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
     """Impurity importance of each input in the forest, ranked (ties by name)."""
     train, _ = shared_split(taxi_trips(spark, data_dir))
     model = _fit_forest(train, max_depth)
@@ -150,7 +150,7 @@ def learning_curve(spark: SparkSession, data_dir: str, max_rounds: int = 2000) -
     return spark.createDataFrame(rows, "round int, train_rmse double, valid_rmse double, is_best boolean")
 
 
-def model_comparison(spark: SparkSession, data_dir: str, max_depth: int = 12, max_rounds: int = 2000) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, max_depth: int = 10, max_rounds: int = 2000) -> DataFrame:
     """Linear, forest and log-target boosted models on one shared split."""
     train, valid = shared_split(taxi_trips(spark, data_dir))
     parts = [
