@@ -13,7 +13,8 @@ fan-out, never pairs of points), so a hub holding a third of all trips is one
 partial aggregate per cell, and the cell graph is as large as the occupied
 area, not the number of trips. Labels reach trips through an equi-join on the
 cell key. Each propagation round is checkpointed to the shared checkpoint
-folder, so lineage stays short and a lost executor recomputes one round.
+folder, so lineage stays short and a lost executor recomputes one round;
+pointer jumping keeps the number of rounds near the log of a hub's diameter.
 """
 
 from __future__ import annotations
@@ -71,19 +72,26 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
         .join(core.select(F.col("cx").alias("nx"), F.col("cy").alias("ny")), ["nx", "ny"])
         .checkpoint(eager=True)
     )
+    # Labels only decrease, so their sum is unchanged exactly when no label changed.
+    total = labels.agg(F.sum("label")).first()[0]
     for _ in range(params.max_rounds):
         nbr = edges.join(labels.select(F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl")), ["nx", "ny"])
         best = nbr.groupBy("cx", "cy").agg(F.min("nl").alias("nl"))
-        updated = labels.join(best, ["cx", "cy"], "left").select(
+        hopped = labels.join(best, ["cx", "cy"], "left").select(
             "cx", "cy", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), ["cx", "cy"]).where(
-            F.col("label") != F.col("old")
+        # Pointer jumping: a label names a cell; take that cell's label too, which
+        # halves the remaining distance to the component minimum each round.
+        ref = hopped.select((F.col("cx") * F.lit(1 << 31) + F.col("cy")).alias("label"), F.col("label").alias("jl"))
+        labels = (
+            hopped.join(ref, "label", "left")
+            .select("cx", "cy", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label"))
+            .checkpoint(eager=True)
         )
-        labels = updated
-        if changed.isEmpty():
+        new_total = labels.agg(F.sum("label")).first()[0]
+        if new_total == total:
             break
+        total = new_total
     sized = labels.join(core, ["cx", "cy"]).groupBy("label").agg(F.sum("n").alias("size"))
     kept = sized.where(F.col("size") >= params.min_cluster_size)
     # One row per cluster: the numbering window sees at most n / min_cluster_size rows.

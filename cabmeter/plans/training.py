@@ -82,7 +82,7 @@ def _fit_forest(train: DataFrame, max_depth: int = 10, num_trees: int = 200) ->
     return fit_forest(train, MODEL_INPUTS, LABEL, PRED, num_trees=num_trees, max_depth=max_depth)
 
 
-def _fit_boosted_log(train: DataFrame, valid: DataFrame, max_rounds: int = 2000) -> FittedModel:
+def _fit_boosted_log(train: DataFrame, valid: DataFrame, max_rounds: int = 2000, with_curve: bool = False) -> FittedModel:
     log_train = train.withColumn("_log_label", log1p_duration(LABEL))
     log_valid = valid.withColumn("_log_label", log1p_duration(LABEL))
     return fit_boosted(
@@ -99,6 +99,7 @@ def _fit_boosted_log(train: DataFrame, valid: DataFrame, max_rounds: int = 2000)
         feature_fraction=0.8,
         categorical=CALENDAR_COLUMNS,
         seed=42,
+        with_curve=with_curve,
     )
 
 
@@ -144,7 +145,7 @@ def boosted_trees_log(spark: SparkSession, data_dir: str, max_rounds: int = 2000
 def learning_curve(spark: SparkSession, data_dir: str, max_rounds: int = 2000) -> DataFrame:
     """Per-round training and validation RMSE (log space) of the log-target model."""
     train, valid = shared_split(taxi_trips(spark, data_dir))
-    model = _fit_boosted_log(train, valid, max_rounds)
+    model = _fit_boosted_log(train, valid, max_rounds, with_curve=True)
     best = model.info["best_round"]
     rows = [(r, tr, va, r == best) for r, tr, va in model.info["curve"]]
     return spark.createDataFrame(rows, "round int, train_rmse double, valid_rmse double, is_best boolean")

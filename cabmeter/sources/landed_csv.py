@@ -118,3 +118,25 @@ def pickup_text_check(lines: DataFrame, strict: bool = False, header: str = CSV_
             F.raise_error(F.concat(F.lit("unparsable pickup time: "), F.col("pickup_text")))
         )
     return df.withColumn("valid", valid)
+
+
+def read_trip_csv(
+    spark: SparkSession,
+    path: str,
+    nrows: int | None = None,
+    widen_integers: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Typed trip rows straight from landed CSV files at ``path``.
+
+    ``nrows`` keeps the first rows in file and line order (a top-n sort, so
+    every task keeps at most ``nrows`` rows); ``partitions`` spreads the result
+    over that many partitions; ``widen_integers`` reads the integer columns as
+    double.
+    """
+    rows = parse_trip_lines(read_landed_lines(spark, path), widen_integers=widen_integers)
+    if nrows:
+        rows = rows.orderBy("file_name", "line_no").limit(int(nrows))
+    if partitions:
+        rows = rows.repartition(int(partitions))
+    return rows
