@@ -14,7 +14,8 @@ from cabmeter.functions.speed import log1p_duration
 from cabmeter.models.duration import FittedModel, fit_boosted, fit_forest, fit_linear
 from cabmeter.operators import clean, features, metrics, split
 from cabmeter.operators.select import numeric_columns
-from cabmeter.plans.store import build_feature_store, feature_rows, load_features
+from cabmeter.plans import sql_fragments as q
+from cabmeter.plans.store import STORE_COLUMNS, build_feature_store, feature_rows, load_features
 from cabmeter.schema import CALENDAR_COLUMNS, LABEL, MODEL_INPUTS
 from cabmeter.session import scratch_path
 from cabmeter.sources.tables import taxi_trips
@@ -229,3 +230,17 @@ def trained_model_path(spark: SparkSession, data_dir: str) -> tuple[str, DataFra
 def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained_model_path(spark, data_dir)[1]
 
+
+
+# Reference SQL (DuckDB) for the ordered rows and the time split.
+_ORDER = "pickup_datetime ASC NULLS LAST, id ASC NULLS LAST, received_at ASC NULLS LAST"
+_FIRST = ["row_index", "id", "pickup_datetime", "received_at", "trip_duration"]
+
+PREPARE_TRAINING_ROWS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {_ORDER}) - 1 AS BIGINT) AS row_index,
+  id, pickup_datetime, received_at, trip_duration,
+  {', '.join(c for c in STORE_COLUMNS if c not in _FIRST)}
+FROM {q.FEATURE_STORE_ROWS} WHERE trip_duration IS NOT NULL"""
+
+TIME_SPLIT_SQL = f"""SELECT row_index, id, pickup_datetime, trip_duration,
+  CASE WHEN row_index < floor(count(*) OVER () * (1 - 0.2)) THEN 'train' ELSE 'validate' END AS split
+FROM ({PREPARE_TRAINING_ROWS_SQL})"""
