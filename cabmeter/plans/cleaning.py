@@ -50,7 +50,7 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.outlier_report(taxi_trips(spark, data_dir))
 
 
-def speed_anomalies(trips: DataFrame) -> DataFrame:
+def speed_anomalies_of(trips: DataFrame) -> DataFrame:
     """Implausibly fast (> 200 km/h, or zero time over a positive distance) and
     slow (< 1 km/h) trips among those below the upper duration fence."""
     df = features.with_speed(clean.remove_upper_outliers(trips))
@@ -64,8 +64,8 @@ def speed_anomalies(trips: DataFrame) -> DataFrame:
     return df.select("id", "received_at", "trip_duration", "haversine_km", "average_speed", "kind")
 
 
-def speed_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return speed_anomalies(taxi_trips(spark, data_dir))
+def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_anomalies_of(taxi_trips(spark, data_dir))
 
 
 def speed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def peak_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 DROP_MISSING_LABEL_SQL = f"SELECT {q.TRIP_COLS} FROM taxi_trips WHERE trip_duration IS NOT NULL"
 
 FILL_PASSENGER_COUNT_SQL = """SELECT id, received_at, pickup_datetime, trip_duration,
-  CAST(coalesce(passenger_count, 1) AS BIGINT) AS passenger_count FROM taxi_trips"""
+  CAST(coalesce(passenger_count, 1) AS BIGINT) AS passenger_count, vendor_id, dropoff_datetime,
+  pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, store_and_fwd_flag FROM taxi_trips"""
 
 IQR_FENCES_SQL = f"SELECT * FROM {q.FENCES}"
 

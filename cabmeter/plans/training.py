@@ -23,14 +23,23 @@ from cabmeter.sources.tables import taxi_trips
 PRED = "pred_trip_duration"
 
 
+# Time order of training rows: pickup time, then id and arrival, then every other
+# column, so that only identical rows tie.
+TIE_BREAKS = ("id", "received_at", *[c for c in STORE_COLUMNS if c not in ("pickup_datetime", "id", "received_at")])
+
+
+def ordered_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.prepare_training_rows(feature_rows(taxi_trips(spark, data_dir)), tie_breaks=TIE_BREAKS)
+
+
 def prepare_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = split.prepare_training_rows(feature_rows(taxi_trips(spark, data_dir)))
+    df = ordered_training_rows(spark, data_dir)
     first = ["row_index", "id", "pickup_datetime", "received_at", "trip_duration"]
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
 def time_split(spark: SparkSession, data_dir: str, val_fraction: float = 0.2) -> DataFrame:
-    ordered = split.prepare_training_rows(feature_rows(taxi_trips(spark, data_dir)))
+    ordered = ordered_training_rows(spark, data_dir)
     out = split.time_split(ordered, val_fraction)
     return out.select("row_index", "id", "pickup_datetime", "trip_duration", "split")
 
@@ -191,7 +200,7 @@ def train_model(
     rows = clean.drop_missing_label(load_features(spark, store, start, end))
     inputs = training_inputs(rows)
     if time_based:
-        labelled = split.time_split(split.prepare_training_rows(rows), val_fraction)
+        labelled = split.time_split(split.prepare_training_rows(rows, tie_breaks=TIE_BREAKS), val_fraction)
     else:
         labelled = split.random_split(rows, val_fraction, seed)
     labelled = labelled.checkpoint(eager=True)
@@ -233,7 +242,7 @@ def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the ordered rows and the time split.
-_ORDER = "pickup_datetime ASC NULLS LAST, id ASC NULLS LAST, received_at ASC NULLS LAST"
+_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in ("pickup_datetime", *TIE_BREAKS))
 _FIRST = ["row_index", "id", "pickup_datetime", "received_at", "trip_duration"]
 
 PREPARE_TRAINING_ROWS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {_ORDER}) - 1 AS BIGINT) AS row_index,
