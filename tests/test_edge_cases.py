@@ -218,3 +218,11 @@ def test_category_codes_follow_value_order(spark):
     df = spark.createDataFrame([(10,), (2,), (None,), (2,), (7,)], "h int")
     got = [(r.h, r.h_code) for r in category_codes(df, ["h"]).collect()]
     assert sorted(got, key=lambda x: (x[0] is None, x[0] or 0)) == [(2, 0), (2, 0), (7, 1), (10, 2), (None, None)]
+
+
+def test_join_suffixes_colliding_day_columns(spark):
+    left = spark.createDataFrame([("a", "2026-01-01", 5.0)], "id string, pickup_date string, haversine_km double")
+    right = spark.createDataFrame([(dt.date(2026, 1, 1), 7.0)], "pickup_date date, haversine_km double")
+    out = join.join_daily(left, right)
+    assert out.columns == ["id", "pickup_date", "haversine_km", "haversine_km_feat"]
+    assert out.first().haversine_km_feat == 7.0
