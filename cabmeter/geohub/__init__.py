@@ -1,0 +1 @@
+"""Grid density clustering of trip end points into geohubs."""

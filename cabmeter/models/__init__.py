@@ -1,0 +1 @@
+"""Trip-duration models on pyspark.ml."""

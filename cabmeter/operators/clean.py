@@ -1,9 +1,8 @@
 """Cleaning: interquartile-range fences, outlier removal, label and passenger fixes.
 
-Fences are global statistics of the whole input. They are computed by one
-aggregate whose partial (per-partition) buffers merge in a single final task,
-and are attached to trip rows as scalar subqueries, so no trip row is joined,
-collected or sent through one task.
+Fences are global statistics of the whole input: exact quartiles over the
+distinct values and their counts, attached to trip rows as scalar subqueries,
+so no trip row is joined, collected or sent through one task.
 """
 
 from __future__ import annotations
@@ -16,10 +15,16 @@ from cabmeter.functions.geo import nan_to_null
 FENCE_COLUMNS = ["q1", "q3", "iqr", "lower_fence", "upper_fence"]
 
 
-def _quartiles(values: Column, approx: bool, accuracy: int) -> Column:
-    if approx:
-        return F.percentile_approx(values, [0.25, 0.75], accuracy)
-    return F.percentile(values, F.array(F.lit(0.25), F.lit(0.75)))
+def value_counts(df: DataFrame, value: Column, *keys: str) -> DataFrame:
+    """(keys..., v, c): each distinct non-null value with its row count.
+
+    Exact quantiles are taken over these pairs with ``percentile``'s frequency
+    argument. The pairs are counted by a distributed group-by (partial counts
+    per task), so the one task that finally merges the quantile buffer holds
+    one entry per distinct value, not one buffer per input task.
+    """
+    pairs = df.select(*keys, value.alias("v")).where(F.col("v").isNotNull())
+    return pairs.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
 
 
 def iqr_fences(
@@ -34,7 +39,10 @@ def iqr_fences(
     All columns are null on empty input.
     """
     v = nan_to_null(F.col(column).cast("double"))
-    q = df.agg(_quartiles(v, approx, accuracy).alias("_q"))
+    if approx:
+        q = df.agg(F.percentile_approx(v, [0.25, 0.75], accuracy).alias("_q"))
+    else:
+        q = value_counts(df, v).agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.75)), F.col("c")).alias("_q"))
     q = q.select(F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     return q.select(

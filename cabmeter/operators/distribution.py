@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.operators.clean import value_counts
+
 
 def _with_group(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
     if groups:
@@ -62,11 +64,13 @@ def box_stats(values: DataFrame, groups: list[str] | None = None, value_col: str
     groups = list(groups or [])
     v = F.col(value_col).cast("double")
     df = values.where(F.col(value_col).isNotNull())
-    quart = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    pairs = value_counts(df, v, *groups)
+    quart = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("c"))
+    n = F.coalesce(F.sum("c"), F.lit(0))
     if groups:
-        stats = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), quart.alias("_q"))
+        stats = pairs.groupBy(*groups).agg(n.alias("n"), quart.alias("_q"))
     else:
-        stats = df.agg(F.count(F.lit(1)).alias("n"), quart.alias("_q"))
+        stats = pairs.agg(n.alias("n"), quart.alias("_q"))
     stats = stats.select(
         *groups,
         "n",

@@ -1,0 +1 @@
+"""Readers and writers: the trip tables, landed CSV files, Parquet tables and scoring input."""
