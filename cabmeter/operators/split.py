@@ -55,3 +55,19 @@ def random_split(
     n_val = F.ceil(n.cast("double") * F.lit(float(test_size)))
     out = ranked.withColumn("split", F.when(F.col("_split_pos") < n_val, "validate").otherwise("train"))
     return out.drop("_h", "_split_pos")
+
+
+def canonical_layout(df: DataFrame, num_partitions: int | None = None, seed: int = 17) -> DataFrame:
+    """The same rows in a layout that depends only on their content.
+
+    Rows go to partitions by a hash of their content and are sorted within each
+    partition. Learners that sample rows per partition (bagging, row
+    subsampling) then see the same partitions whatever layout the input had,
+    so a fixed seed gives the same model.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    keyed = df.withColumn("_layout", h)
+    ordered = keyed.repartition(n, "_layout").sortWithinPartitions("_layout", *[F.col(c).asc_nulls_first() for c in cols])
+    return ordered.drop("_layout")

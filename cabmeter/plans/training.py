@@ -58,12 +58,13 @@ def model_rows(trips: DataFrame) -> DataFrame:
 def shared_split(trips: DataFrame, test_size: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """One seeded split of the model rows, materialised once so every model sees the same rows.
 
-    The split is checkpointed to the shared checkpoint folder: model fitting
-    reads it many times, and a lost executor must not force the split to be
-    recomputed from the raw table.
+    The split is laid out by row content (so seeded learners that sample per
+    partition give the same model every time) and checkpointed to the shared
+    checkpoint folder: model fitting reads it many times, and a lost executor
+    must not force the split to be recomputed from the raw table.
     """
     rows = model_rows(trips).select(*MODEL_INPUTS, LABEL)
-    labelled = split.random_split(rows, test_size, seed).checkpoint(eager=True)
+    labelled = split.canonical_layout(split.random_split(rows, test_size, seed)).checkpoint(eager=True)
     return labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "validate")
 
 
@@ -203,7 +204,7 @@ def train_model(
         labelled = split.time_split(split.prepare_training_rows(rows, tie_breaks=TIE_BREAKS), val_fraction)
     else:
         labelled = split.random_split(rows, val_fraction, seed)
-    labelled = labelled.checkpoint(eager=True)
+    labelled = split.canonical_layout(labelled).checkpoint(eager=True)
     train = labelled.where(F.col("split") == "train")
     valid = labelled.where(F.col("split") == "validate")
     depth = max(1, (num_leaves - 1).bit_length())
