@@ -3,10 +3,13 @@
 Points are snapped to square cells of side ``cell`` degrees and counted. A
 cell is *core* when its own and its eight neighbours' points number at least
 ``min_samples``. Adjacent core cells are joined into components by iterative
-minimum-label propagation, a component with fewer than ``min_cluster_size``
-points is noise, and a non-core cell next to a clustered core cell borders
-that cluster (the smallest such cluster). Every point in an unclustered cell
-is noise, labelled -1.
+minimum-label propagation; a component with fewer than ``min_cluster_size``
+points is noise. Repeating this on cells twice, four times, ... as wide gives
+a tree of components over falling density, and clusters are chosen from that
+tree by excess of mass, in the manner of hierarchical density clustering
+(Campello, Moulavi and Sander, 2013), with the base cell as the distance below
+which clusters are not split. A non-core cell next to a clustered core cell
+borders that cluster. Every point in an unclustered cell is noise, -1.
 
 All work is on cells: each cell emits its count to nine neighbours (a fixed
 fan-out, never pairs of points), so a hub holding a third of all trips is one
@@ -34,6 +37,7 @@ class GridParams:
     cell: float = 0.001
     min_samples: int = 50
     min_cluster_size: int = 500
+    levels: int = 3
     max_rounds: int = 200
 
 
@@ -48,24 +52,24 @@ def _offsets() -> Column:
     return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
 
 
-def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataFrame:
-    """(cx, cy, cluster) for every occupied cell, from (cx, cy) point rows; -1 is noise.
+def _key(cx: Column, cy: Column) -> Column:
+    return cx * F.lit(1 << 31) + cy
+
 
-    Clusters are numbered 0, 1, ... by decreasing size, ties by position.
+def _components(counts: DataFrame, min_samples: int, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Core flags of occupied cells and the component label of every core cell.
+
+    Returns ``cells`` (cx, cy, n, core) and ``labels`` (cx, cy, n, label), where a
+    label is the packed key of the component's smallest cell.
     """
-    counts = points.where(F.col("cx").isNotNull() & F.col("cy").isNotNull()).groupBy("cx", "cy").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    counts = counts.checkpoint(eager=True)
     spread = counts.select("cx", "cy", "n", F.inline(_offsets()))
     hood = spread.groupBy((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")).agg(
         F.sum("n").alias("hood")
     )
-    cells = counts.join(hood, ["cx", "cy"], "left").withColumn("core", F.col("hood") >= params.min_samples)
+    cells = counts.join(hood, ["cx", "cy"], "left").withColumn("core", F.col("hood") >= min_samples)
+    cells = cells.select("cx", "cy", "n", "core").checkpoint(eager=True)
     core = cells.where("core").select("cx", "cy", "n")
-    # Each core cell starts with its own label; a label is the packed cell key.
-    key = (F.col("cx") * F.lit(1 << 31) + F.col("cy")).alias("label")
-    labels = core.select("cx", "cy", key).checkpoint(eager=True)
+    labels = core.select("cx", "cy", _key(F.col("cx"), F.col("cy")).alias("label")).checkpoint(eager=True)
     edges = (
         core.select("cx", "cy", F.inline(_offsets()))
         .select("cx", "cy", (F.col("cx") + F.col("dx")).alias("nx"), (F.col("cy") + F.col("dy")).alias("ny"))
@@ -74,7 +78,7 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
     )
     # Labels only decrease, so their sum is unchanged exactly when no label changed.
     total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(params.max_rounds):
+    for _ in range(max_rounds):
         nbr = edges.join(labels.select(F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl")), ["nx", "ny"])
         best = nbr.groupBy("cx", "cy").agg(F.min("nl").alias("nl"))
         hopped = labels.join(best, ["cx", "cy"], "left").select(
@@ -82,7 +86,7 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
         )
         # Pointer jumping: a label names a cell; take that cell's label too, which
         # halves the remaining distance to the component minimum each round.
-        ref = hopped.select((F.col("cx") * F.lit(1 << 31) + F.col("cy")).alias("label"), F.col("label").alias("jl"))
+        ref = hopped.select(_key(F.col("cx"), F.col("cy")).alias("label"), F.col("label").alias("jl"))
         labels = (
             hopped.join(ref, "label", "left")
             .select("cx", "cy", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label"))
@@ -92,32 +96,132 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
         if new_total == total:
             break
         total = new_total
-    sized = labels.join(core, ["cx", "cy"]).groupBy("label").agg(F.sum("n").alias("size"))
-    kept = sized.where(F.col("size") >= params.min_cluster_size)
-    # One row per cluster: the numbering window sees at most n / min_cluster_size rows.
-    numbered = kept.withColumn(
-        "cluster", (F.row_number().over(Window.orderBy(F.col("size").desc(), F.col("label"))) - 1).cast("int")
-    )
-    core_cluster = labels.join(numbered.select("label", "cluster"), "label").select("cx", "cy", "cluster")
+    return cells, labels.join(core, ["cx", "cy"])
+
+
+def _with_border(cells: DataFrame, core_cluster: DataFrame) -> DataFrame:
+    """(cx, cy, cluster) for the core cells of clusters and the non-core cells next to them."""
     border = (
         core_cluster.select("cluster", "cx", "cy", F.inline(_offsets()))
         .select((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "cluster")
         .groupBy("cx", "cy")
         .agg(F.min("cluster").alias("border_cluster"))
     )
-    out = (
-        cells.join(core_cluster, ["cx", "cy"], "left")
-        .join(border, ["cx", "cy"], "left")
-        .select(
-            "cx",
-            "cy",
-            F.when(F.col("core"), F.coalesce(F.col("cluster"), F.lit(NOISE)))
-            .otherwise(F.coalesce(F.col("border_cluster"), F.lit(NOISE)))
-            .cast("int")
-            .alias("cluster"),
-        )
+    out = cells.join(core_cluster, ["cx", "cy"], "left").join(border, ["cx", "cy"], "left")
+    label = F.when(F.col("core"), F.col("cluster")).otherwise(F.col("border_cluster"))
+    return out.select("cx", "cy", label.cast("int").alias("cluster")).where(F.col("cluster").isNotNull())
+
+
+def select_clusters(nodes: list[dict], levels: int, cell: float) -> list[tuple[int, int]]:
+    """Pick clusters from the level tree by excess of mass.
+
+    ``nodes`` are components of at least the minimum size: ``level``, ``label``,
+    ``size`` and ``parent`` (the label of the enclosing component one level up,
+    None at the top). A node whose parent has no other child continues the
+    parent's cluster; a split starts new clusters. The mass of a cluster is the
+    sum over its levels of size times the density step ``1 / (cell * 2**level)``.
+    Walking up from the finest clusters, a cluster is kept when its own mass is
+    at least the kept mass of its descendants. A lone top component spans all
+    clusters and is never kept by itself. Returns (level, label) of the first
+    node of every kept cluster.
+    """
+    by_key = {(n["level"], n["label"]): n for n in nodes}
+    children: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for n in nodes:
+        if n["parent"] is not None:
+            children.setdefault((n["level"] + 1, n["parent"]), []).append((n["level"], n["label"]))
+    tops = [k for k, n in by_key.items() if n["level"] == levels - 1]
+
+    def chain(start):
+        """Nodes of the cluster that starts at ``start`` and the clusters it splits into."""
+        members, key = [start], start
+        while True:
+            kids = children.get(key, [])
+            if len(kids) == 1:
+                key = kids[0]
+                members.append(key)
+                continue
+            return members, kids
+
+    def mass(members):
+        return sum(by_key[k]["size"] / (cell * 2 ** k[0]) for k in members)
+
+    def solve(start, is_root):
+        members, kids = chain(start)
+        picked, below = [], 0.0
+        for kid in kids:
+            kid_picked, kid_score = solve(kid, False)
+            picked += kid_picked
+            below += kid_score
+        own = mass(members)
+        if not is_root and (not kids or own >= below):
+            return [start], own
+        return picked, below
+
+    chosen = []
+    for top in sorted(tops):
+        chosen += solve(top, is_root=len(tops) == 1)[0]
+    return chosen
+
+
+def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataFrame:
+    """(cx, cy, cluster) for every occupied base cell, from (cx, cy) point rows; -1 is noise.
+
+    Level ``l`` uses cells ``2**l`` base cells wide, so density thresholds fall
+    by half per level and the components of a level nest inside those of the
+    next. The component tree (at most points / min_cluster_size nodes per level)
+    is the only thing brought to the driver, to choose the clusters. Clusters
+    are numbered 0, 1, ... by decreasing size, ties by position.
+    """
+    base = points.where(F.col("cx").isNotNull() & F.col("cy").isNotNull()).groupBy("cx", "cy").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return out.checkpoint(eager=True)
+    base = base.checkpoint(eager=True)
+    per_level, nodes = [], []
+    for level in range(params.levels):
+        w = 1 << level
+        counts = base.groupBy(
+            F.floor(F.col("cx") / F.lit(w)).cast("bigint").alias("cx"), F.floor(F.col("cy") / F.lit(w)).cast("bigint").alias("cy")
+        ).agg(F.sum("n").alias("n"))
+        cells, labels = _components(counts, params.min_samples, params.max_rounds)
+        sizes = labels.groupBy("label").agg(F.sum("n").alias("size"), F.min(F.struct("cx", "cy")).alias("cell"))
+        sizes = sizes.where(F.col("size") >= params.min_cluster_size).checkpoint(eager=True)
+        per_level.append((cells, labels, sizes))
+    for level, (_, labels, sizes) in enumerate(per_level):
+        if level + 1 < params.levels:
+            up = per_level[level + 1][1].select(F.col("cx").alias("px"), F.col("cy").alias("py"), F.col("label").alias("parent"))
+            linked = sizes.join(
+                up, (F.floor(F.col("cell.cx") / 2) == F.col("px")) & (F.floor(F.col("cell.cy") / 2) == F.col("py")), "left"
+            )
+        else:
+            linked = sizes.withColumn("parent", F.lit(None).cast("bigint"))
+        # One row per component of at least min_cluster_size points: a bounded tree.
+        for r in linked.select("label", "size", "parent").collect():
+            nodes.append({"level": level, "label": r["label"], "size": r["size"], "parent": r["parent"]})
+    chosen = select_clusters(nodes, params.levels, params.cell)
+    spark = points.sparkSession
+    if not chosen:
+        return base.select("cx", "cy", F.lit(NOISE).alias("cluster"))
+    sizes_of = {(n["level"], n["label"]): n["size"] for n in nodes}
+    ranked = sorted(chosen, key=lambda k: (-sizes_of[k], k[1], k[0]))
+    picked = spark.createDataFrame(
+        [(lvl, lab, i) for i, (lvl, lab) in enumerate(ranked)], "level int, label bigint, cluster int"
+    )
+    out = base.select("cx", "cy")
+    for level, (cells, labels, _) in enumerate(per_level):
+        mine = picked.where(F.col("level") == level).select("label", "cluster")
+        core_cluster = labels.join(F.broadcast(mine), "label").select("cx", "cy", "cluster")
+        table = _with_border(cells, core_cluster).select(
+            F.col("cx").alias("lx"), F.col("cy").alias("ly"), F.col("cluster").alias(f"c{level}")
+        )
+        w = 1 << level
+        out = out.join(
+            table,
+            (F.floor(F.col("cx") / F.lit(w)) == F.col("lx")) & (F.floor(F.col("cy") / F.lit(w)) == F.col("ly")),
+            "left",
+        ).drop("lx", "ly")
+    found = F.least(*[F.col(f"c{level}") for level in range(params.levels)]) if params.levels > 1 else F.col("c0")
+    return out.select("cx", "cy", F.coalesce(found, F.lit(NOISE)).cast("int").alias("cluster")).checkpoint(eager=True)
 
 
 def label_points(df: DataFrame, lon: str, lat: str, cells: DataFrame, out_col: str, cell: float) -> DataFrame:
