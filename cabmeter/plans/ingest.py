@@ -31,19 +31,20 @@ def parse_timestamp(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return pickup_text_check(trip_csv_lines(spark, data_dir), strict=strict)
 
 
-def convert_lines_to_parquet(lines: DataFrame, out: str) -> dict[str, str]:
+def convert_lines_to_parquet(lines: DataFrame, out: str, overwrite: bool = False) -> dict[str, str]:
     """Parse landed lines and write ``<out>/trips`` (the eleven trip columns) and
-    ``<out>/rejects`` (lines with the wrong field count), both replaced whole.
+    ``<out>/rejects`` (lines with the wrong field count, the quarantine).
 
     The trip table is partitioned by ``pickup_date`` only if the parsed rows
-    carry such a column; landed trip files do not. Rerunning after a stop
-    rewrites the same output, never a doubled one.
+    carry such a column; landed trip files do not. With ``overwrite`` both
+    outputs are replaced whole, so rerunning after a stop gives the same table,
+    never a doubled one; without it an existing output is an error.
     """
     parsed = parse_trip_lines(lines).select(*CSV_FIELDS)
     parts = ["pickup_date"] if "pickup_date" in parsed.columns else None
     paths = {"trips": f"{out}/trips", "rejects": f"{out}/rejects"}
-    write_parquet(parsed, paths["trips"], partition_cols=parts, overwrite=True)
-    write_parquet(reject_lines(lines), paths["rejects"], overwrite=True)
+    write_parquet(parsed, paths["trips"], partition_cols=parts, overwrite=overwrite)
+    write_parquet(reject_lines(lines), paths["rejects"], overwrite=overwrite)
     return paths
 
 

@@ -32,13 +32,15 @@ def feature_rows(trips: DataFrame) -> DataFrame:
     return df.select(*STORE_COLUMNS)
 
 
-def build_feature_store(trips: DataFrame, root: str, overwrite: bool = True) -> dict[str, str]:
+def build_feature_store(trips: DataFrame, root: str, overwrite: bool = False) -> dict[str, str]:
     """Write the feature store and its run reports under ``root``.
 
     ``<root>/features`` holds the feature rows partitioned by ``pickup_date``;
     ``<root>/reports/outliers`` and ``<root>/reports/quality`` hold the one-row
     outlier and data-quality reports of the same input. With ``overwrite`` a
-    rerun replaces the store whole, so a stopped run leaves no duplicates.
+    rerun replaces the store and reports whole, so a stopped run leaves no
+    duplicates; without it, writing over an existing store is an error for
+    the reports and an append for the partitioned store.
     """
     paths = {
         "features": f"{root}/features",
@@ -46,8 +48,8 @@ def build_feature_store(trips: DataFrame, root: str, overwrite: bool = True) ->
         "quality": f"{root}/reports/quality",
     }
     write_parquet(feature_rows(trips), paths["features"], partition_cols=["pickup_date"], overwrite=overwrite)
-    write_parquet(clean.outlier_report(trips).coalesce(1), paths["outliers"], overwrite=True)
-    write_parquet(profiling.trip_quality_report_of(trips).coalesce(1), paths["quality"], overwrite=True)
+    write_parquet(clean.outlier_report(trips).coalesce(1), paths["outliers"], overwrite=overwrite)
+    write_parquet(profiling.trip_quality_report_of(trips).coalesce(1), paths["quality"], overwrite=overwrite)
     return paths
 
 
@@ -107,7 +109,7 @@ def feature_load_date_range(spark: SparkSession, data_dir: str, start="2026-03-1
     return _front(df, ["id", "pickup_datetime", "trip_duration", "haversine_km", "average_speed", "pickup_date"])
 
 
-def trip_parquet_write_of(trips: DataFrame, path: str, overwrite: bool = True) -> DataFrame:
+def trip_parquet_write_of(trips: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """Write raw trips partitioned by their pickup date and read them back."""
     df = trips.withColumn("pickup_date", F.to_date("pickup_datetime"))
     write_parquet(df, path, partition_cols=["pickup_date"], overwrite=overwrite)

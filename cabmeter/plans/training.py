@@ -122,7 +122,7 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str, max_depth: int = 10, save_to: str | None = None) -> DataFrame:
     train, valid = shared_split(taxi_trips(spark, data_dir))
     model = _fit_forest(train, max_depth)
-    model.model.write().overwrite().save(save_to or scratch_path(spark, "random-forest"))
+    model.model.write().save(save_to or scratch_path(spark, "random-forest"))
     return _summary("random_forest", model, train, valid).drop("r2")
 
 
@@ -195,9 +195,12 @@ def train_model(
     num_leaves: int = 31,
     patience: int = 50,
     seed: int = 42,
+    overwrite: bool = False,
 ) -> tuple[FittedModel, DataFrame]:
     """Training job over a feature store: load a date range, order, split, fit
-    boosted trees with early stopping, save the model, and summarise the run."""
+    boosted trees with early stopping, save the model, and summarise the run.
+
+    An existing model at ``model_path`` is replaced only with ``overwrite``."""
     rows = clean.drop_missing_label(load_features(spark, store, start, end))
     inputs = training_inputs(rows)
     if time_based:
@@ -212,7 +215,8 @@ def train_model(
         train, valid, inputs, LABEL, PRED, max_rounds=n_estimators, learning_rate=learning_rate,
         max_depth=depth, patience=patience, seed=seed,
     )
-    model.model.write().overwrite().save(model_path)
+    writer = model.model.write()
+    (writer.overwrite() if overwrite else writer).save(model_path)
     scored = model.predict(valid)
     summary = scored.agg(
         F.lit("boosted_trees").alias("model"),
@@ -233,7 +237,7 @@ def trained_model_path(spark: SparkSession, data_dir: str) -> tuple[str, DataFra
     model_path = f"{root}/model"
     _, summary = train_model(spark, store, model_path)
     summary = summary.persist()
-    summary.write.mode("overwrite").parquet(f"{root}/runs")
+    summary.write.parquet(f"{root}/runs")
     return model_path, spark.read.parquet(f"{root}/runs")
 
 
