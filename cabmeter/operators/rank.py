@@ -6,13 +6,13 @@ the partitions), sorted within each partition, and numbered in place; a tiny
 table of per-partition counts, one row per partition, gives each partition its
 starting offset.
 
-The numbered rows are checkpointed to the shared checkpoint folder before the
-counts are taken. Spark seeds its range-bound sample with the id of the RDD
-being sampled, so two separately planned copies of the same range exchange can
-cut the key range differently; reading both the counts and the rows from one
-checkpoint makes them agree, and a lost executor re-reads the checkpoint
-instead of re-sampling. Identical inputs give identical positions however the
-input was partitioned.
+The numbered rows are written as a Parquet table under the shared checkpoint
+folder before the counts are taken. Spark seeds its range-bound sample with the
+id of the RDD being sampled, so two separately planned copies of the same range
+exchange can cut the key range differently; reading both the counts and the
+rows from one written table makes them agree (the counts read one column), and
+a lost executor re-reads the table instead of re-sampling. Identical inputs
+give identical positions however the input was partitioned.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmeter.session import ensure_checkpoint_dir
+from cabmeter.session import scratch_path
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -35,7 +35,6 @@ def with_global_position(
     matter.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ided = ranged.withColumn("_gp_mid", F.monotonically_increasing_id()).withColumns(
@@ -43,7 +42,10 @@ def with_global_position(
             "_gp_part": F.shiftright(F.col("_gp_mid"), _POS_BITS),
             "_gp_pos": F.col("_gp_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
         }
-    ).checkpoint(eager=True)
+    )
+    frozen = scratch_path(spark, "row-positions")
+    ided.write.parquet(frozen)
+    ided = spark.read.parquet(frozen)
     counts = ided.groupBy("_gp_part").agg(F.count(F.lit(1)).alias("_gp_cnt"))
     before = Window.orderBy("_gp_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_gp_part", F.coalesce(F.sum("_gp_cnt").over(before), F.lit(0)).alias("_gp_off"))
