@@ -56,60 +56,65 @@ def _key(cx: Column, cy: Column) -> Column:
     return cx * F.lit(1 << 31) + cy
 
 
-def _components(counts: DataFrame, min_samples: int, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _components(counts: DataFrame, min_samples: int, max_rounds: int, graph: list[str]) -> tuple[DataFrame, DataFrame]:
     """Core flags of occupied cells and the component label of every core cell.
 
-    Returns ``cells`` (cx, cy, n, core) and ``labels`` (cx, cy, n, label), where a
-    label is the packed key of the component's smallest cell.
+    ``counts`` holds (graph..., cx, cy, n); each distinct value of the ``graph``
+    columns is a separate grid, and all grids are solved in the same rounds.
+    Returns ``cells`` (graph..., cx, cy, n, core) and ``labels``
+    (graph..., cx, cy, n, label), where a label is the packed key of the
+    component's smallest cell.
     """
-    spread = counts.select("cx", "cy", "n", F.inline(_offsets()))
-    hood = spread.groupBy((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")).agg(
+    g = list(graph)
+    spread = counts.select(*g, "cx", "cy", "n", F.inline(_offsets()))
+    hood = spread.groupBy(*g, (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")).agg(
         F.sum("n").alias("hood")
     )
-    cells = counts.join(hood, ["cx", "cy"], "left").withColumn("core", F.col("hood") >= min_samples)
-    cells = cells.select("cx", "cy", "n", "core").checkpoint(eager=True)
-    core = cells.where("core").select("cx", "cy", "n")
-    labels = core.select("cx", "cy", _key(F.col("cx"), F.col("cy")).alias("label")).checkpoint(eager=True)
+    cells = counts.join(hood, [*g, "cx", "cy"], "left").withColumn("core", F.col("hood") >= min_samples)
+    cells = cells.select(*g, "cx", "cy", "n", "core").checkpoint(eager=True)
+    core = cells.where("core").select(*g, "cx", "cy", "n")
+    labels = core.select(*g, "cx", "cy", _key(F.col("cx"), F.col("cy")).alias("label")).checkpoint(eager=True)
     edges = (
-        core.select("cx", "cy", F.inline(_offsets()))
-        .select("cx", "cy", (F.col("cx") + F.col("dx")).alias("nx"), (F.col("cy") + F.col("dy")).alias("ny"))
-        .join(core.select(F.col("cx").alias("nx"), F.col("cy").alias("ny")), ["nx", "ny"])
+        core.select(*g, "cx", "cy", F.inline(_offsets()))
+        .select(*g, "cx", "cy", (F.col("cx") + F.col("dx")).alias("nx"), (F.col("cy") + F.col("dy")).alias("ny"))
+        .join(core.select(*g, F.col("cx").alias("nx"), F.col("cy").alias("ny")), [*g, "nx", "ny"])
         .checkpoint(eager=True)
     )
     # Labels only decrease, so their sum is unchanged exactly when no label changed.
     total = labels.agg(F.sum("label")).first()[0]
     for _ in range(max_rounds):
-        nbr = edges.join(labels.select(F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl")), ["nx", "ny"])
-        best = nbr.groupBy("cx", "cy").agg(F.min("nl").alias("nl"))
-        hopped = labels.join(best, ["cx", "cy"], "left").select(
-            "cx", "cy", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        theirs = labels.select(*g, F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl"))
+        best = edges.join(theirs, [*g, "nx", "ny"]).groupBy(*g, "cx", "cy").agg(F.min("nl").alias("nl"))
+        hopped = labels.join(best, [*g, "cx", "cy"], "left").select(
+            *g, "cx", "cy", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
         # Pointer jumping: a label names a cell; take that cell's label too, which
         # halves the remaining distance to the component minimum each round.
-        ref = hopped.select(_key(F.col("cx"), F.col("cy")).alias("label"), F.col("label").alias("jl"))
+        ref = hopped.select(*g, _key(F.col("cx"), F.col("cy")).alias("label"), F.col("label").alias("jl"))
         labels = (
-            hopped.join(ref, "label", "left")
-            .select("cx", "cy", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label"))
+            hopped.join(ref, [*g, "label"], "left")
+            .select(*g, "cx", "cy", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         new_total = labels.agg(F.sum("label")).first()[0]
         if new_total == total:
             break
         total = new_total
-    return cells, labels.join(core, ["cx", "cy"])
+    return cells, labels.join(core, [*g, "cx", "cy"])
 
 
-def _with_border(cells: DataFrame, core_cluster: DataFrame) -> DataFrame:
-    """(cx, cy, cluster) for the core cells of clusters and the non-core cells next to them."""
+def _with_border(cells: DataFrame, core_cluster: DataFrame, graph: list[str]) -> DataFrame:
+    """(graph..., cx, cy, cluster) for the core cells of clusters and the non-core cells next to them."""
+    g = list(graph)
     border = (
-        core_cluster.select("cluster", "cx", "cy", F.inline(_offsets()))
-        .select((F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "cluster")
-        .groupBy("cx", "cy")
+        core_cluster.select(*g, "cluster", "cx", "cy", F.inline(_offsets()))
+        .select(*g, (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "cluster")
+        .groupBy(*g, "cx", "cy")
         .agg(F.min("cluster").alias("border_cluster"))
     )
-    out = cells.join(core_cluster, ["cx", "cy"], "left").join(border, ["cx", "cy"], "left")
+    out = cells.join(core_cluster, [*g, "cx", "cy"], "left").join(border, [*g, "cx", "cy"], "left")
     label = F.when(F.col("core"), F.col("cluster")).otherwise(F.col("border_cluster"))
-    return out.select("cx", "cy", label.cast("int").alias("cluster")).where(F.col("cluster").isNotNull())
+    return out.select(*g, "cx", "cy", label.cast("int").alias("cluster")).where(F.col("cluster").isNotNull())
 
 
 def select_clusters(nodes: list[dict], levels: int, cell: float) -> list[tuple[int, int]]:
@@ -165,63 +170,74 @@ def select_clusters(nodes: list[dict], levels: int, cell: float) -> list[tuple[i
 
 
 def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataFrame:
-    """(cx, cy, cluster) for every occupied base cell, from (cx, cy) point rows; -1 is noise.
-
-    Level ``l`` uses cells ``2**l`` base cells wide, so density thresholds fall
-    by half per level and the components of a level nest inside those of the
-    next. The component tree (at most points / min_cluster_size nodes per level)
-    is the only thing brought to the driver, to choose the clusters. Clusters
-    are numbered 0, 1, ... by decreasing size, ties by position.
+    """(side, cx, cy, cluster) for every occupied base cell; -1 is noise.
+
+    ``points`` holds (side, cx, cy) rows in base cells; each side (pickups,
+    dropoffs, ...) is clustered on its own. Level ``l`` uses cells ``2**l`` base
+    cells wide, so density thresholds fall by half per level and the components
+    of a level nest inside those of the next. All sides and levels go through
+    the same propagation rounds. The component tree (at most points /
+    min_cluster_size nodes per level and side) is the only thing brought to the
+    driver, to choose the clusters. Clusters are numbered 0, 1, ... per side by
+    decreasing size, ties by position.
     """
-    base = points.where(F.col("cx").isNotNull() & F.col("cy").isNotNull()).groupBy("cx", "cy").agg(
+    spark = points.sparkSession
+    base = points.where(F.col("cx").isNotNull() & F.col("cy").isNotNull()).groupBy("side", "cx", "cy").agg(
         F.count(F.lit(1)).alias("n")
     )
     base = base.checkpoint(eager=True)
-    per_level, nodes = [], []
-    for level in range(params.levels):
-        w = 1 << level
-        counts = base.groupBy(
-            F.floor(F.col("cx") / F.lit(w)).cast("bigint").alias("cx"), F.floor(F.col("cy") / F.lit(w)).cast("bigint").alias("cy")
+    graph = ["side", "level"]
+    per_level = [
+        base.groupBy(
+            "side",
+            F.lit(level).alias("level"),
+            F.floor(F.col("cx") / F.lit(1 << level)).cast("bigint").alias("cx"),
+            F.floor(F.col("cy") / F.lit(1 << level)).cast("bigint").alias("cy"),
         ).agg(F.sum("n").alias("n"))
-        cells, labels = _components(counts, params.min_samples, params.max_rounds)
-        sizes = labels.groupBy("label").agg(F.sum("n").alias("size"), F.min(F.struct("cx", "cy")).alias("cell"))
-        sizes = sizes.where(F.col("size") >= params.min_cluster_size).checkpoint(eager=True)
-        per_level.append((cells, labels, sizes))
-    for level, (_, labels, sizes) in enumerate(per_level):
-        if level + 1 < params.levels:
-            up = per_level[level + 1][1].select(F.col("cx").alias("px"), F.col("cy").alias("py"), F.col("label").alias("parent"))
-            linked = sizes.join(
-                up, (F.floor(F.col("cell.cx") / 2) == F.col("px")) & (F.floor(F.col("cell.cy") / 2) == F.col("py")), "left"
-            )
-        else:
-            linked = sizes.withColumn("parent", F.lit(None).cast("bigint"))
-        # One row per component of at least min_cluster_size points: a bounded tree.
-        for r in linked.select("label", "size", "parent").collect():
-            nodes.append({"level": level, "label": r["label"], "size": r["size"], "parent": r["parent"]})
-    chosen = select_clusters(nodes, params.levels, params.cell)
-    spark = points.sparkSession
-    if not chosen:
-        return base.select("cx", "cy", F.lit(NOISE).alias("cluster"))
-    sizes_of = {(n["level"], n["label"]): n["size"] for n in nodes}
-    ranked = sorted(chosen, key=lambda k: (-sizes_of[k], k[1], k[0]))
-    picked = spark.createDataFrame(
-        [(lvl, lab, i) for i, (lvl, lab) in enumerate(ranked)], "level int, label bigint, cluster int"
+        for level in range(params.levels)
+    ]
+    counts = per_level[0]
+    for more in per_level[1:]:
+        counts = counts.unionByName(more)
+    cells, labels = _components(counts, params.min_samples, params.max_rounds, graph)
+    sizes = labels.groupBy(*graph, "label").agg(F.sum("n").alias("size"), F.min(F.struct("cx", "cy")).alias("cell"))
+    sizes = sizes.where(F.col("size") >= params.min_cluster_size).checkpoint(eager=True)
+    up = labels.select(
+        "side", (F.col("level") - 1).alias("level"), F.col("cx").alias("px"), F.col("cy").alias("py"), F.col("label").alias("parent")
     )
-    out = base.select("cx", "cy")
-    for level, (cells, labels, _) in enumerate(per_level):
-        mine = picked.where(F.col("level") == level).select("label", "cluster")
-        core_cluster = labels.join(F.broadcast(mine), "label").select("cx", "cy", "cluster")
-        table = _with_border(cells, core_cluster).select(
-            F.col("cx").alias("lx"), F.col("cy").alias("ly"), F.col("cluster").alias(f"c{level}")
+    keyed = sizes.withColumns(
+        {"px": F.floor(F.col("cell.cx") / 2).cast("bigint"), "py": F.floor(F.col("cell.cy") / 2).cast("bigint")}
+    )
+    linked = keyed.join(up, ["side", "level", "px", "py"], "left").select("side", "level", "label", "size", "parent")
+    # One row per component of at least min_cluster_size points: a bounded tree.
+    trees: dict[str, list[dict]] = {}
+    for r in linked.collect():
+        trees.setdefault(r["side"], []).append(
+            {"level": r["level"], "label": r["label"], "size": r["size"], "parent": r["parent"]}
         )
+    picked_rows = []
+    for side, nodes in trees.items():
+        chosen = select_clusters(nodes, params.levels, params.cell)
+        sizes_of = {(n["level"], n["label"]): n["size"] for n in nodes}
+        ranked = sorted(chosen, key=lambda k: (-sizes_of[k], k[1], k[0]))
+        picked_rows += [(side, lvl, lab, i) for i, (lvl, lab) in enumerate(ranked)]
+    picked = spark.createDataFrame(picked_rows, "side string, level int, label bigint, cluster int")
+    # The chosen clusters number at most a few per side: a bounded broadcast.
+    core_cluster = labels.join(F.broadcast(picked), [*graph, "label"]).select(*graph, "cx", "cy", "cluster")
+    table = _with_border(cells, core_cluster, graph)
+    out = base.select("side", "cx", "cy")
+    for level in range(params.levels):
         w = 1 << level
-        out = out.join(
-            table,
-            (F.floor(F.col("cx") / F.lit(w)) == F.col("lx")) & (F.floor(F.col("cy") / F.lit(w)) == F.col("ly")),
-            "left",
-        ).drop("lx", "ly")
+        mine = table.where(F.col("level") == level).select(
+            F.col("side").alias("side"), F.col("cx").alias("lx"), F.col("cy").alias("ly"), F.col("cluster").alias(f"c{level}")
+        )
+        keyed = out.withColumns(
+            {"lx": F.floor(F.col("cx") / F.lit(w)).cast("bigint"), "ly": F.floor(F.col("cy") / F.lit(w)).cast("bigint")}
+        )
+        out = keyed.join(mine, ["side", "lx", "ly"], "left").drop("lx", "ly")
     found = F.least(*[F.col(f"c{level}") for level in range(params.levels)]) if params.levels > 1 else F.col("c0")
-    return out.select("cx", "cy", F.coalesce(found, F.lit(NOISE)).cast("int").alias("cluster")).checkpoint(eager=True)
+    result = out.select("side", "cx", "cy", F.coalesce(found, F.lit(NOISE)).cast("int").alias("cluster"))
+    return result.checkpoint(eager=True)
 
 
 def label_points(df: DataFrame, lon: str, lat: str, cells: DataFrame, out_col: str, cell: float) -> DataFrame:
@@ -234,12 +250,16 @@ def label_points(df: DataFrame, lon: str, lat: str, cells: DataFrame, out_col: s
 
 
 def fit_geohubs(trips: DataFrame, params: GridParams = GridParams()) -> tuple[DataFrame, DataFrame]:
-    """Cell-to-cluster tables for pickups and for dropoffs, learned separately."""
-    tables = []
+    """Cell-to-cluster tables for pickups and for dropoffs, learned separately in one pass."""
+    sides = []
     for side in ("pickup", "dropoff"):
         cx, cy = cell_of(F.col(f"{side}_longitude"), F.col(f"{side}_latitude"), params.cell)
-        tables.append(cell_clusters(trips.select(cx.alias("cx"), cy.alias("cy")), params))
-    return tables[0], tables[1]
+        sides.append(trips.select(F.lit(side).alias("side"), cx.alias("cx"), cy.alias("cy")))
+    cells = cell_clusters(sides[0].unionByName(sides[1]), params)
+    return (
+        cells.where(F.col("side") == "pickup").select("cx", "cy", "cluster"),
+        cells.where(F.col("side") == "dropoff").select("cx", "cy", "cluster"),
+    )
 
 
 def label_trips(trips: DataFrame, pickup_cells: DataFrame, dropoff_cells: DataFrame, cell: float) -> DataFrame:

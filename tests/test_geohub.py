@@ -36,7 +36,7 @@ def test_planted_hubs_and_noise(spark):
     rows = [(x, y) for x in range(0, 4) for y in range(0, 4) for _ in range(10)]
     rows += [(x, y) for x in range(20, 23) for y in range(20, 23) for _ in range(10)]
     rows += [(50, 50), (70, 10), (-30, 40)]
-    points = spark.createDataFrame(rows, "cx bigint, cy bigint")
+    points = spark.createDataFrame([("pickup", x, y) for x, y in rows], "side string, cx bigint, cy bigint")
     params = GridParams(cell=1.0, min_samples=30, min_cluster_size=50, levels=2)
     cells = {(r.cx, r.cy): r.cluster for r in cell_clusters(points, params).collect()}
     assert cells[(0, 0)] == 0 and cells[(21, 21)] == 1
