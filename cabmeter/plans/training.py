@@ -236,7 +236,6 @@ def trained_model_path(spark: SparkSession, data_dir: str) -> tuple[str, DataFra
     store = build_feature_store(taxi_trips(spark, data_dir), f"{root}/store")["features"]
     model_path = f"{root}/model"
     _, summary = train_model(spark, store, model_path)
-    summary = summary.persist()
     summary.write.parquet(f"{root}/runs")
     return model_path, spark.read.parquet(f"{root}/runs")
 
@@ -245,7 +244,6 @@ def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained_model_path(spark, data_dir)[1]
 
 
-
 # Reference SQL (DuckDB) for the ordered rows and the time split.
 _ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in ("pickup_datetime", *TIE_BREAKS))
 _FIRST = ["row_index", "id", "pickup_datetime", "received_at", "trip_duration"]

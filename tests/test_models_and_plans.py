@@ -14,7 +14,7 @@ from cabmeter.operators import clean, split
 from cabmeter.plans import cleaning, store, training
 from cabmeter.plans.scoring import load_model, predict_durations_of, score
 from cabmeter.schema import LABEL, MODEL_INPUTS
-from cabmeter.sources.landed_csv import read_landed_lines
+from cabmeter.sources.landed_csv import parse_trip_lines, read_landed_lines, read_trip_csv
 from cabmeter.sources.tables import incoming_trips, taxi_trips, trip_csv_lines
 
 
@@ -123,6 +123,12 @@ def test_landed_lines_round_trip(spark, sf0001, tmp_path):
     got = {(os.path.basename(r.file_name), r.line_no, r.line) for r in got.collect()}
     want = {(name.replace("/", "__"), no, line) for name, rows in by_file.items() for no, line in rows}
     assert got == want
+    feed = str(tmp_path / "feed")
+    parsed = parse_trip_lines(trip_csv_lines(spark, sf0001))
+    assert read_trip_csv(spark, feed).count() == parsed.count()
+    assert read_trip_csv(spark, feed, nrows=5).count() == 5
+    widened = read_trip_csv(spark, feed, widen_integers=True, partitions=3)
+    assert widened.rdd.getNumPartitions() == 3 and dict(widened.dtypes)["trip_duration"] == "double"
 
 
 def test_date_filters_prune_partitions(spark, sf0001):
