@@ -136,6 +136,10 @@ def test_date_filters_prune_partitions(spark, sf0001):
     df = store.load_features(spark, path, "2026-03-10", "2026-03-20")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
+    query = store.read_features(spark, path, where="pickup_date = DATE'2026-03-14' AND passenger_count >= 3")
+    plan = query.select("id", "haversine_km")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(passenger_count,3)" in plan
+    assert "ReadSchema: struct<id:string,passenger_count:bigint,haversine_km:double>" in plan
 
 
 def test_no_python_udf_in_plans(spark, sf0001):
