@@ -63,9 +63,10 @@ def canonical_layout(df: DataFrame, num_partitions: int | None = None, seed: int
     Rows go to partitions by a hash of their content and are sorted within each
     partition. Learners that sample rows per partition (bagging, row
     subsampling) then see the same partitions whatever layout the input had,
-    so a fixed seed gives the same model.
+    so a fixed seed gives the same model. The default count is one partition
+    per core of the cluster, which is what iterative learners run best on.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     cols = df.columns
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     keyed = df.withColumn("_layout", h)
