@@ -226,3 +226,15 @@ def test_join_suffixes_colliding_day_columns(spark):
     out = join.join_daily(left, right)
     assert out.columns == ["id", "pickup_date", "haversine_km", "haversine_km_feat"]
     assert out.first().haversine_km_feat == 7.0
+
+
+def test_join_can_require_one_row_per_day(spark):
+    left = spark.createDataFrame([("a", "2026-01-01")], "id string, pickup_date string")
+    right = spark.createDataFrame(
+        [(dt.date(2026, 1, 1), 1.0), (dt.date(2026, 1, 1), 2.0)], "pickup_date date, temperature_c double"
+    )
+    assert join.join_daily(left, right).count() == 2
+    with pytest.raises(Exception, match="repeats"):
+        join.join_daily(left, right, require_unique_days=True).collect()
+    unique = right.limit(1)
+    assert join.join_daily(left, unique, require_unique_days=True).count() == 1
