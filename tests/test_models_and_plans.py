@@ -156,3 +156,12 @@ def test_fence_filter_reaches_the_scan(spark, sf0001):
     df = cleaning.remove_outliers(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "scalar-subquery" in plan.lower() or "subquery" in plan.lower()
+
+
+def test_daily_join_is_broadcast_by_size(spark, sf0001):
+    from cabmeter.plans.scoring import join_day_conditions
+
+    df = join_day_conditions(spark, sf0001)
+    df.count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
