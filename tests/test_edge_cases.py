@@ -238,3 +238,18 @@ def test_join_can_require_one_row_per_day(spark):
         join.join_daily(left, right, require_unique_days=True).collect()
     unique = right.limit(1)
     assert join.join_daily(left, unique, require_unique_days=True).count() == 1
+
+
+def test_replayed_count_batches_collapse_on_read(spark, tmp_path):
+    from cabmeter.streaming.jobs import read_trip_counts
+
+    d = dt.date(2026, 1, 5)
+    first = spark.createDataFrame([(d, 8, 3), (d, 9, 1)], "pickup_date date, pickup_hour int, trips bigint")
+    later = spark.createDataFrame([(d, 8, 5)], "pickup_date date, pickup_hour int, trips bigint")
+    out = str(tmp_path / "counts")
+    first.write.parquet(f"{out}/batch_id=0")
+    later.write.parquet(f"{out}/batch_id=1")
+    # A replay of batch 1 appends the same rows again.
+    later.write.mode("append").parquet(f"{out}/batch_id=1")
+    got = sorted((r.pickup_hour, r.trips) for r in read_trip_counts(spark, out).collect())
+    assert got == [(8, 5), (9, 1)]
