@@ -148,12 +148,17 @@ def join_similar(
     signed = spark.read.parquet(f"{path}/signed")
     hubs = signed.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("signature", "hub")
     signed = signed.join(hubs, "signature")
+    # Texts with one hub belong together, and so do hubs that have a hub in common. Groups
+    # too large for a block are cut, if possible between hubs.
     homes = signed.groupBy("id").agg(F.min("hub").alias("home"))
-    homes = homes.join(firsts.where("id = first").groupBy("id").agg(F.max("n_shingles").alias("n")), "id")
-    loads = homes.groupBy("home").agg(F.greatest(F.count("*") / block_texts, F.sum("n") / block_shingles).alias("load"))
-    homes.join(loads, "home").select(
-        "id", F.xxhash64("home", F.pmod(F.xxhash64("id"), F.ceil("load"))).alias("block")
-    ).write.parquet(f"{path}/blocks")
+    homes.join(firsts.where("id = first").groupBy("id").agg(F.max("n_shingles").alias("n")), "id").write.parquet(f"{path}/homes")
+    homes = spark.read.parquet(f"{path}/homes")
+    roots = connected_components(homes.select(F.col("id").alias("a"), F.col("home").alias("b")))
+    homes = homes.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("component", "id"))
+    load = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("n") / block_shingles))
+    homes = homes.join(homes.groupBy("home").agg(load.alias("home_cuts")), "home").join(homes.groupBy("root").agg(load.alias("cuts")), "root")
+    unit = F.xxhash64("home", F.pmod(F.xxhash64("id"), "home_cuts"))
+    homes.select("id", F.xxhash64("root", F.pmod(unit, "cuts")).alias("block")).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
 
     # Blocks are compared where a signature occurs in both.
@@ -164,7 +169,7 @@ def join_similar(
     pairs = across.unionByName(alone).withColumn("pair", F.xxhash64("block", "other"))
     sides = pairs.select("pair", "block").unionByName(pairs.where("block <> other").select("pair", F.col("other").alias("block")))
 
-    texts = rows.join(blocks, "id").withColumn("block", F.col("block"))
+    texts = rows.join(blocks, "id")
     texts = map_texts(texts, "text", [("shingles", pa.list_(pa.int64()))], lambda: lambda t: [[shingle_set(x, width).view(np.int64) for x in t]])
 
     def compare(table: pa.Table) -> pa.Table:
