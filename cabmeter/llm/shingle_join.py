@@ -2,10 +2,12 @@
 
 Two sets with a Jaccard similarity of at least t differ in at most k elements, where k
 follows from t and the larger size. Sizes fall into bands, each with its own k. For a
-band, the space of shingles is cut into parts, so many that one of them holds at most
-one difference; that part is cut in three, and two of the three must then be equal. So
-similar sets share at least one signature: a part, two of its thirds, and the sum of
-the hashes in them. Sets near the top of a band also get the signatures of the next.
+band, the space of shingles is cut into cells, and similar sets must be equal in some
+pairs of cells. With a small k all pairs of k + 3 cells are enumerated, three of which
+are equal at least. Otherwise there are so many parts of three cells that some hold one
+difference at most, and each of those has an equal pair. A signature is a pair of cells
+and the sum of the hashes in them. Sets near the top of a band also get the signatures
+of the next.
 
 Texts that share a signature are compared exactly, in blocks of bounded size. A block
 returns the links that connect its texts, not all pairs.
@@ -45,8 +47,27 @@ def bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(firsts[:-1]), np.array(most)
 
 
+@lru_cache(maxsize=1024)
+def cell_pairs(most: int) -> tuple[int, np.ndarray, np.ndarray, int]:
+    """Number of cells, the pairs of them to compare, and how many of the pairs are equal
+    in two sets that differ in ``most`` elements at least."""
+    if not most:
+        return 1, np.zeros(1, int), np.zeros(1, int), 1
+    if most <= 6:
+        return most + 3, *np.triu_indices(most + 3, 1), 3
+    needed = most // 2 + 1
+    spare = 1 + needed // 10
+    first = 3 * np.arange(needed + spare)
+    return 3 * len(first), np.concatenate([first, first + 1, first]), np.concatenate([first + 1, first + 2, first + 2]), 1 + spare
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Sets with ``percent`` per cent similarity or more share one of these at least."""
+    """Sets with ``percent`` per cent similarity or more share one of these at least.
+
+    Pairs of empty cells say nothing and would bring unrelated sets together. They are
+    left out where a set has fewer of them than the equal pairs that a similar set must
+    share with it, for then one of those is not empty.
+    """
     size = len(shingles)
     if not size:
         return shingles
@@ -57,17 +78,14 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     for b in (band, band + 1):
         if b > band and size * 100 // percent < firsts[b]:
             break
-        parts = int(most[b]) // 2 + 1
-        cells = 3 * parts if most[b] else 1
+        cells, one, other, equal = cell_pairs(int(most[b]))
         limits = (np.arange(1, cells, dtype=np.float64) * (2.0**64 / cells)).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(shingles, limits), [size]])
         cell = sums[ends[1:]] - sums[ends[:-1]]
-        if cells == 1:
-            pairs = cell
-        else:
-            a, b3, c = cell[0::3], cell[1::3], cell[2::3]
-            pairs = np.concatenate([a + b3, b3 + c, c + a])
-        made.append(mix(pairs + mix(np.arange(len(pairs), dtype=np.uint64) + np.uint64(b << 40))))
+        pairs = mix(cell[one] + np.uint64(3) * cell[other] + mix(np.arange(len(one), dtype=np.uint64) + np.uint64(b << 40)))
+        filled = np.diff(ends) > 0
+        empty = ~(filled[one] | filled[other])
+        made.append(pairs[~empty] if empty.sum() < equal else pairs)
     return distinct(np.concatenate(made))
 
 
