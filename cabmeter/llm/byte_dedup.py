@@ -19,13 +19,12 @@ Between the steps a bucket or block is one bounded table of packed arrays.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.llm.exchange import PACKED, ask, by_bucket, find_shared, packed, text_blocks
 from cabmeter.llm.text import mix
 from cabmeter.session import scratch_path
 
@@ -141,20 +140,6 @@ def earlier_strings(rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> np.uint64(33)).astype(np.int64) % buckets
-
-
-def _packed(rows: list[tuple]) -> pa.Table:
-    """(to, sender, data, more) rows."""
-    columns = list(zip(*rows, strict=True)) or [[]] * 4
-    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["receiver", "sender", "data", "more"])
-
-
-_PACKED = "receiver bigint, sender bigint, data binary, more binary"
-
-
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Deletes every byte in a string of LENGTH bytes that also starts in a document with a smaller id.
 
@@ -170,30 +155,12 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "byte-dedup")
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    blocks = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
-    block = F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text"))), F.lit(blocks))
-    name = f"byte_dedup_{uuid.uuid4().hex}"
-    blocked = rows.withColumn("block", block).repartition(blocks, "block")
-    blocked.write.option("path", f"{path}/texts").bucketBy(blocks, "block").saveAsTable(name)
-    texts = spark.table(name).groupBy("block")
+    texts, blocks = text_blocks(rows, f"{path}/texts", block_bytes)
 
     def send_anchors(key, table):
         block = Block(table)
         hashes, several = block.anchors()
-        bucket = _by_bucket(hashes, blocks)
-        return _packed([(b, key[0].as_py(), hashes[bucket == b].tobytes(), np.packbits(several[bucket == b]).tobytes()) for b in np.flatnonzero(np.bincount(bucket))])
-
-    def find_shared(table):
-        parts = [np.frombuffer(x, np.uint64) for x in table.column("data").to_pylist()]
-        shared = [np.unpackbits(np.frombuffer(x, np.uint8))[: len(p)] for x, p in zip(table.column("more").to_pylist(), parts, strict=True)]
-        every, known = np.concatenate(parts), np.concatenate(shared).astype(bool)
-        order = np.argsort(every)
-        same = every[order[1:]] == every[order[:-1]]
-        known[order[1:][same]] = known[order[:-1][same]] = True
-        ends = np.cumsum([len(p) for p in parts])
-        chosen = [p[k] for p, k in zip(parts, np.split(known, ends[:-1]), strict=True)]
-        senders = table.column("sender").to_pylist()
-        return _packed([(s, 0, c.tobytes(), b"") for s, c in zip(senders, chosen, strict=True) if len(c)])
+        return ask(key[0].as_py(), hashes, several, blocks)
 
     def shared_runs(table, answers):
         block = Block(table)
@@ -202,17 +169,17 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def send_stretches(key, left, right):
         if not left.num_rows:
-            return _packed([])
+            return packed([])
         block = shared_runs(left, right.column("data").to_pylist())
         rows, ids, hashes, _ = block.stretches()
-        bucket = _by_bucket(hashes, blocks)
-        return _packed([(b, key[0].as_py(), rows[bucket == b].tobytes(), ids[bucket == b].tobytes()) for b in np.flatnonzero(np.bincount(bucket))])
+        bucket = by_bucket(hashes, blocks)
+        return packed([(b, key[0].as_py(), rows[bucket == b].tobytes(), ids[bucket == b].tobytes()) for b in np.flatnonzero(np.bincount(bucket))])
 
     def find_earlier(table):
         ids = [np.frombuffer(x, np.int64) for x in table.column("more").to_pylist()]
         rows = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8).reshape(-1, _WIDTH)
         found = np.split(earlier_strings(rows, np.concatenate(ids)), np.cumsum([len(x) for x in ids])[:-1])
-        return _packed([(s, b, f.tobytes(), b"") for s, b, f in zip(table.column("sender").to_pylist(), table.column("receiver").to_pylist(), found, strict=True)])
+        return packed([(s, b, f.tobytes(), b"") for s, b, f in zip(table.column("sender").to_pylist(), table.column("receiver").to_pylist(), found, strict=True)])
 
     def shorten(key, left, right):
         schema = pa.schema([("id", pa.int64()), ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
@@ -222,7 +189,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         data = right.column("data").to_pylist()
         block = shared_runs(left, [x for x, kind in zip(data, kinds, strict=True) if kind == 0])
         _, ids, hashes, row = block.stretches()
-        found, bucket = np.zeros(len(ids), np.uint64), _by_bucket(hashes, blocks)
+        found, bucket = np.zeros(len(ids), np.uint64), by_bucket(hashes, blocks)
         for b, x, kind in zip(right.column("sender").to_pylist(), data, kinds, strict=True):
             if kind == 1:
                 found[bucket == b] = np.frombuffer(x, np.uint64)
@@ -245,11 +212,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         columns = [left.column("id").combine_chunks(), *(pa.array(c, f.type) for c, f in zip(zip(*made, strict=True), list(schema)[1:], strict=True))]
         return pa.table(columns, schema=schema)
 
-    asked = texts.applyInArrow(send_anchors, _PACKED)
-    asked.groupBy("receiver").applyInArrow(find_shared, _PACKED).write.parquet(f"{path}/shared")
+    asked = texts.applyInArrow(send_anchors, PACKED)
+    asked.groupBy("receiver").applyInArrow(lambda table: find_shared(table), PACKED).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
-    sent = texts.cogroup(shared.groupBy("receiver")).applyInArrow(send_stretches, _PACKED)
-    sent.groupBy("receiver").applyInArrow(find_earlier, _PACKED).write.parquet(f"{path}/earlier")
+    sent = texts.cogroup(shared.groupBy("receiver")).applyInArrow(send_stretches, PACKED)
+    sent.groupBy("receiver").applyInArrow(find_earlier, PACKED).write.parquet(f"{path}/earlier")
     earlier = spark.read.parquet(f"{path}/earlier").withColumn("kind", F.lit(1))
     answers = shared.withColumn("kind", F.lit(0)).unionByName(earlier)
     kinds = "id bigint, starts array<bigint>, ends array<bigint>, n_bytes bigint, n_removed bigint, kept binary"

@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.llm.components import connected_components
-from cabmeter.llm.text import distinct, map_texts, mix, shingle_hashes, word_hashes
+from cabmeter.llm.exchange import PACKED, ask, by_bucket, find_shared, text_blocks
+from cabmeter.llm.text import distinct, mix, shingle_hashes, word_hashes
 from cabmeter.session import scratch_path
 
 BAND_RATIO = 1.3
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2_000_000
+BLOCK_BYTES = 8 << 20
 _COLUMNS = 4096
 
 
@@ -125,7 +127,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def join_similar(
     docs: DataFrame, width: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text",
-    block_texts: int = BLOCK_TEXTS, block_shingles: int = BLOCK_SHINGLES,
+    block_texts: int = BLOCK_TEXTS, block_shingles: int = BLOCK_SHINGLES, block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Groups texts linked by a Jaccard similarity of at least ``percent`` per cent.
 
@@ -139,16 +141,38 @@ def join_similar(
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "shingle-join")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def describe(texts):
-        made = []
-        for text in texts:
+    texts, blocks = text_blocks(rows, f"{path}/texts", block_bytes)
+
+    def send(key, table):
+        sets = [shingle_set(t, width) for t in table.column("text").cast(pa.binary()).to_pylist()]
+        every = np.sort(np.concatenate([signatures(s, percent) for s in sets]))
+        first = np.append(True, every[1:] != every[:-1])[: len(every)]
+        several = np.append(~first[1:], False)[: len(every)]
+        return ask(key[0].as_py(), every[first], several[first], blocks, np.uint32)
+
+    def describe(key, left, right):
+        known = [np.zeros(0, np.uint64)]
+        for bucket, data in zip(right.column("sender").to_pylist(), right.column("data").to_pylist(), strict=True):
+            known.append(np.frombuffer(data, np.uint32).astype(np.uint64) + np.uint64(bucket << 32))
+        known, made = np.sort(np.concatenate(known)), []
+        for text in left.column("text").cast(pa.binary()).to_pylist():
             shingles = shingle_set(text, width)
-            mark = [np.sum(mix(shingles ^ np.uint64(key)), dtype=np.uint64).astype(np.int64) for key in (1, 2)]
-            made.append((len(shingles), *mark, signatures(shingles, percent).view(np.int64)))
-        return list(zip(*made, strict=True)) if made else [[]] * 4
-
-    fields = [("n_shingles", pa.int64()), ("mark", pa.int64()), ("mark2", pa.int64()), ("signatures", pa.list_(pa.int64()))]
-    map_texts(rows, "text", fields, lambda: describe).write.parquet(f"{path}/sets")
+            mark = [np.sum(mix(shingles ^ np.uint64(k)), dtype=np.uint64).astype(np.int64) for k in (1, 2)]
+            signed = signatures(shingles, percent)
+            sent = (signed & np.uint64(0xFFFFFFFF)) + (by_bucket(signed, blocks).astype(np.uint64) << np.uint64(32))
+            at = np.searchsorted(known, sent)
+            shared = known[np.minimum(at, len(known) - 1)] == sent if len(known) else np.zeros(len(sent), bool)
+            made.append((len(shingles), *mark, signed[shared].view(np.int64)))
+        columns = zip(list(zip(*made, strict=True)) or [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())), strict=True)
+        return pa.table([left.column("id"), *(pa.array(c, kind) for c, kind in columns)], names=["id", "n_shingles", "mark", "mark2", "signatures"])
+
+    # Most signatures occur in one text only; they leave before anything is joined.
+    kind = dict(rows.dtypes)["id"]
+    shared = texts.applyInArrow(send, PACKED).groupBy("receiver").applyInArrow(lambda table: find_shared(table, np.uint32), PACKED)
+    described = texts.cogroup(shared.groupBy("receiver")).applyInArrow(
+        describe, f"id {kind}, n_shingles bigint, mark bigint, mark2 bigint, signatures array<bigint>"
+    )
+    described.write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     filled = sets.where("n_shingles > 0 and id is not null")
     # Equal sets need no comparison: their smallest id stands for all of them.
@@ -177,18 +201,30 @@ def join_similar(
     homes = homes.join(homes.groupBy("home").agg(load.alias("home_cuts")), "home").join(homes.groupBy("root").agg(load.alias("cuts")), "root")
     unit = F.xxhash64("home", F.pmod(F.xxhash64("id"), "home_cuts"))
     homes.select("id", F.xxhash64("root", F.pmod(unit, "cuts")).alias("block")).write.parquet(f"{path}/blocks")
-    blocks = spark.read.parquet(f"{path}/blocks")
-
-    # Blocks are compared where a signature occurs in both.
-    met = signed.select("signature", "id").join(blocks, "id").select("signature", "block").distinct()
-    other = met.withColumnRenamed("block", "other")
-    across = met.join(other, "signature").where("block < other").select("block", "other").distinct()
-    alone = blocks.select("block", F.col("block").alias("other")).distinct()
-    pairs = across.unionByName(alone).withColumn("pair", F.xxhash64("block", "other"))
-    sides = pairs.select("pair", "block").unionByName(pairs.where("block <> other").select("pair", F.col("other").alias("block")))
+    placed = spark.read.parquet(f"{path}/blocks")
+
+    # Two blocks are compared on the texts with a signature that occurs in both.
+    signed = signed.select("signature", "id").join(placed, "id")
+    met = signed.select("signature", "block").distinct()
+    across = met.join(met.withColumnRenamed("block", "other"), "signature").where("block <> other")
+    across = across.withColumn("pair", F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))).drop("other")
+    wanted = signed.join(across, ["signature", "block"]).select("pair", "id").distinct()
+    wanted = wanted.unionByName(placed.select(F.xxhash64("block", "block").alias("pair"), "id"))
+    wanted = wanted.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+
+    def fetch(left, right):
+        pairs: dict = {}
+        for text_id, pair in zip(right.column("id").to_pylist(), right.column("pair").to_pylist(), strict=True):
+            pairs.setdefault(text_id, []).append(pair)
+        made = []
+        for text_id, text in zip(left.column("id").to_pylist(), left.column("text").cast(pa.binary()).to_pylist(), strict=True):
+            if text_id in pairs:
+                shingles = shingle_set(text, width).view(np.int64)
+                made += [(pair, text_id, shingles) for pair in pairs[text_id]]
+        columns = zip(list(zip(*made, strict=True)) or [[]] * 3, (pa.int64(), right.schema.field("id").type, pa.list_(pa.int64())), strict=True)
+        return pa.table([pa.array(c, k) for c, k in columns], names=["pair", "id", "shingles"])
 
-    texts = rows.join(blocks, "id")
-    texts = map_texts(texts, "text", [("shingles", pa.list_(pa.int64()))], lambda: lambda t: [[shingle_set(x, width).view(np.int64) for x in t]])
+    members = texts.cogroup(wanted.groupBy("block")).applyInArrow(fetch, f"pair bigint, id {kind}, shingles array<bigint>")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -198,8 +234,7 @@ def join_similar(
         group = linked_groups([flat[ends[i] : ends[i + 1]] for i in order], percent)
         return pa.table({"a": ids[order], "b": ids[order][group]})
 
-    kind = dict(rows.dtypes)["id"]
-    links = texts.join(sides, "block").select("pair", "id", "shingles").groupBy("pair").applyInArrow(compare, f"a {kind}, b {kind}")
+    links = members.groupBy("pair").applyInArrow(compare, f"a {kind}, b {kind}")
     found = connected_components(links.where("a <> b"))
     groups = firsts.join(found, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("component"))
     groups = groups.groupBy("id").agg(F.min("component").alias("component"))
