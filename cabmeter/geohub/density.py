@@ -38,7 +38,6 @@ class GridParams:
     min_samples: int = 50
     min_cluster_size: int = 500
     levels: int = 3
-    max_rounds: int = 200
 
 
 def cell_of(lon: Column, lat: Column, cell: float) -> tuple[Column, Column]:
@@ -56,7 +55,7 @@ def _key(cx: Column, cy: Column) -> Column:
     return cx * F.lit(1 << 31) + cy
 
 
-def _components(counts: DataFrame, min_samples: int, max_rounds: int, graph: list[str]) -> tuple[DataFrame, DataFrame]:
+def _components(counts: DataFrame, min_samples: int, graph: list[str]) -> tuple[DataFrame, DataFrame]:
     """Core flags of occupied cells and the component label of every core cell.
 
     ``counts`` holds (graph..., cx, cy, n); each distinct value of the ``graph``
@@ -80,9 +79,11 @@ def _components(counts: DataFrame, min_samples: int, max_rounds: int, graph: lis
         .join(core.select(*g, F.col("cx").alias("nx"), F.col("cy").alias("ny")), [*g, "nx", "ny"])
         .checkpoint(eager=True)
     )
-    # Labels only decrease, so their sum is unchanged exactly when no label changed.
-    total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(max_rounds):
+    # Labels only decrease, so their sum is unchanged exactly when no label changed. It
+    # outgrows a bigint on a city-sized grid.
+    label_sum = F.sum(F.col("label").cast("decimal(20,0)"))
+    total = labels.agg(label_sum).first()[0]
+    while True:
         theirs = labels.select(*g, F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl"))
         best = edges.join(theirs, [*g, "nx", "ny"]).groupBy(*g, "cx", "cy").agg(F.min("nl").alias("nl"))
         hopped = labels.join(best, [*g, "cx", "cy"], "left").select(
@@ -96,7 +97,7 @@ def _components(counts: DataFrame, min_samples: int, max_rounds: int, graph: lis
             .select(*g, "cx", "cy", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
-        new_total = labels.agg(F.sum("label")).first()[0]
+        new_total = labels.agg(label_sum).first()[0]
         if new_total == total:
             break
         total = new_total
@@ -199,7 +200,7 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
     counts = per_level[0]
     for more in per_level[1:]:
         counts = counts.unionByName(more)
-    cells, labels = _components(counts, params.min_samples, params.max_rounds, graph)
+    cells, labels = _components(counts, params.min_samples, graph)
     sizes = labels.groupBy(*graph, "label").agg(F.sum("n").alias("size"), F.min(F.struct("cx", "cy")).alias("cell"))
     sizes = sizes.where(F.col("size") >= params.min_cluster_size).checkpoint(eager=True)
     up = labels.select(

@@ -1,29 +1,20 @@
-"""Dense category codes for small-domain integer columns."""
+"""Dense category codes for columns of few or many values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def category_codes(df: DataFrame, columns: list[str], suffix: str = "_code", max_values: int = 10000) -> DataFrame:
+def category_codes(df: DataFrame, columns: list[str], suffix: str = "_code") -> DataFrame:
     """Adds ``<col>_code``: the 0-based position of the value among the column's
     distinct non-null values in the whole input, ascending; null stays null.
 
-    One aggregate collects the distinct values of every column (partial sets per
-    task, merged once); each code is then a lookup in that sorted set, attached
-    as a scalar subquery, so trip rows are neither joined nor shuffled. The sets
-    are meant for small domains such as calendar fields; a set larger than
-    ``max_values`` fails the job rather than growing without bound.
+    The distinct values of a column are ranked in a table of their own and joined
+    back. For small domains such as calendar fields Spark broadcasts that table.
     """
-    sets = df.agg(*[F.sort_array(F.collect_set(F.col(c))).alias(c) for c in columns])
-    guard = [
-        F.when(F.size(F.col(c)) > max_values, F.raise_error(F.lit(f"{c}: more than {max_values} distinct values")))
-        .otherwise(F.col(c))
-        .alias(c)
-        for c in columns
-    ]
-    sets = sets.select(*guard)
-    return df.withColumns(
-        {c + suffix: (F.array_position(sets.select(c).scalar(), F.col(c)) - 1).cast("int") for c in columns}
-    )
+    for c in columns:
+        values = df.where(F.col(c).isNotNull()).select(F.col(c).alias("_value")).distinct()
+        codes = values.select("_value", (F.row_number().over(Window.orderBy("_value")) - 1).alias(c + suffix))
+        df = df.join(codes, F.col(c) == F.col("_value"), "left").drop("_value")
+    return df

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.operators import clean, features
 from cabmeter.plans import profiling
 from cabmeter.plans import sql_fragments as q
-from cabmeter.schema import FEATURE_COLUMNS, TRIP_COLUMNS
+from cabmeter.schema import FEATURE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.session import scratch_path
 from cabmeter.sources.parquet import read_parquet, write_parquet
 from cabmeter.sources.tables import taxi_trips
@@ -39,23 +40,31 @@ def build_feature_store(trips: DataFrame, root: str, overwrite: bool = False) ->
     ``<root>/reports/outliers`` and ``<root>/reports/quality`` hold the one-row
     outlier and data-quality reports of the same input. With ``overwrite`` a
     rerun replaces the store and reports whole, so a stopped run leaves no
-    duplicates; without it, writing over an existing store is an error for
-    the reports and an append for the partitioned store.
+    duplicates; without it, an existing store is an error before anything is
+    written.
     """
     paths = {
         "features": f"{root}/features",
         "outliers": f"{root}/reports/outliers",
         "quality": f"{root}/reports/quality",
     }
-    write_parquet(feature_rows(trips), paths["features"], partition_cols=["pickup_date"], overwrite=overwrite)
+    write_parquet(feature_rows(trips), paths["features"], partition_cols=["pickup_date"], overwrite=overwrite, append=False)
     write_parquet(clean.outlier_report(trips).coalesce(1), paths["outliers"], overwrite=overwrite)
     write_parquet(profiling.trip_quality_report_of(trips).coalesce(1), paths["quality"], overwrite=overwrite)
     return paths
 
 
 def read_features(spark: SparkSession, store: str, where=None, limit: int | None = None) -> DataFrame:
-    """All store columns, in store order, with an optional predicate and limit (0 = all)."""
-    df = read_parquet(spark, store, where=where)
+    """All store columns, in store order, with an optional predicate and limit (0 = all).
+
+    A store without rows has no files to take a schema from and reads as an empty table."""
+    try:
+        df = read_parquet(spark, store, where=where)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = feature_rows(spark.createDataFrame([], TRIP_SCHEMA)).schema
+        df = read_parquet(spark, store, schema=schema, where=where)
     df = df.select(*[c for c in STORE_COLUMNS if c in df.columns], *[c for c in df.columns if c not in STORE_COLUMNS])
     if limit:
         df = df.limit(int(limit))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.calendar import parse_timestamp
+from cabmeter.functions.text import strip_space
 from cabmeter.schema import CSV_FIELDS, CSV_HEADER
 
 _BIGINT = ("vendor_id", "passenger_count", "trip_duration")
@@ -49,13 +50,13 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 def _classified(lines: DataFrame, header: str) -> DataFrame:
     text = F.regexp_replace(F.col("line"), "\r$", "")
     df = lines.withColumn("_text", text)
-    df = df.where((F.trim(F.col("_text")) != "") & (F.col("_text") != F.lit(header)))
+    df = df.where((strip_space(F.col("_text")) != "") & (F.col("_text") != F.lit(header)))
     return df.withColumn("_fields", F.split(F.col("_text"), ",", -1))
 
 
 def clean_field(raw: Column) -> Column:
     """Trim white space, then one pair of surrounding double quotes; empty or NaN is null."""
-    t = F.regexp_replace(F.trim(raw), r'^"(.*)"$', "$1")
+    t = F.regexp_replace(strip_space(raw), r'^"(.*)"$', "$1")
     return F.when((t == "") | (F.lower(t) == "nan"), F.lit(None).cast("string")).otherwise(t)
 
 
@@ -108,16 +109,16 @@ def pickup_text_check(lines: DataFrame, strict: bool = False, header: str = CSV_
     In strict mode the job fails on the first row whose text is not a valid time.
     """
     df = _classified(lines, header).where(F.size("_fields") == len(CSV_FIELDS))
-    text = F.regexp_replace(F.trim(F.col("_fields")[2]), r'^"(.*)"$', "$1")
+    text = F.regexp_replace(strip_space(F.col("_fields")[2]), r'^"(.*)"$', "$1")
     df = df.select("file_name", "line_no", F.when(text != "", text).alias("pickup_text"))
     parsed = parse_timestamp(F.col("pickup_text"))
     df = df.withColumn("pickup_datetime", parsed)
     valid = F.col("pickup_text").isNull() | F.col("pickup_datetime").isNotNull()
-    if strict:
-        valid = F.when(valid, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("unparsable pickup time: "), F.col("pickup_text")))
-        )
-    return df.withColumn("valid", valid)
+    df = df.withColumn("valid", valid)
+    if strict:  # as a filter the check runs whatever columns are read
+        error = F.raise_error(F.concat(F.lit("unparsable pickup time: "), F.col("pickup_text"))).cast("boolean")
+        df = df.where(F.when(F.col("valid"), F.lit(True)).otherwise(error))
+    return df
 
 
 def read_trip_csv(
