@@ -23,6 +23,10 @@ from cabmeter.sources.tables import taxi_trips
 
 STORE_COLUMNS = TRIP_COLUMNS + FEATURE_COLUMNS
 
+#: Folder within a store for rows that a stream appends. A file stream's log hides all files
+#: around it that the stream did not write, so these rows keep apart from the built ones.
+STREAMED = "_streamed"
+
 
 def feature_rows(trips: DataFrame) -> DataFrame:
     """The feature job's rows: strict IQR fences over all input rows, null
@@ -57,7 +61,10 @@ def build_feature_store(trips: DataFrame, root: str, overwrite: bool = False) ->
 def read_features(spark: SparkSession, store: str, where=None, limit: int | None = None) -> DataFrame:
     """All store columns, in store order, with an optional predicate and limit (0 = all).
 
-    A store without rows has no files to take a schema from and reads as an empty table."""
+
+    Rows that a stream has appended follow the built ones. A store without rows has no
+    files to take a schema from and reads as an empty table.
+    """
     try:
         df = read_parquet(spark, store, where=where)
     except AnalysisException as error:
@@ -65,6 +72,11 @@ def read_features(spark: SparkSession, store: str, where=None, limit: int | None
             raise
         schema = feature_rows(spark.createDataFrame([], TRIP_SCHEMA)).schema
         df = read_parquet(spark, store, schema=schema, where=where)
+    try:
+        df = df.unionByName(read_parquet(spark, f"{store}/{STREAMED}", schema=df.schema, where=where))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     df = df.select(*[c for c in STORE_COLUMNS if c in df.columns], *[c for c in df.columns if c not in STORE_COLUMNS])
     if limit:
         df = df.limit(int(limit))
