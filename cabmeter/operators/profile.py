@@ -59,8 +59,8 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
 def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column.
 
-    Moments come from one aggregate; quartiles from a distributed sort of the
-    values, which needs no task to hold a column's distinct values.
+    Moments come from one aggregate; quartiles from running counts of the distinct
+    values, which no single task needs to hold.
     """
     spark = df.sparkSession
     long_df = _long_values(df, columns)

@@ -55,31 +55,43 @@ def with_global_position(
     return out.drop("_gp_mid", "_gp_part", "_gp_pos", "_gp_off")
 
 
+def _with_rows_before(counts: DataFrame, order: list[str]) -> DataFrame:
+    """Adds ``_before``, the sum of ``_c`` over all rows that sort ahead.
+
+    The rows are written once, cut into ranges of ``order``; each range is summed by
+    itself and starts at the total of the ranges ahead of it.
+    """
+    spark = counts.sparkSession
+    n, path = int(spark.conf.get("spark.sql.shuffle.partitions")), scratch_path(spark, "value-counts")
+    counts.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_range").agg(F.sum("_c").alias("_total"))
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(ahead), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: its size is bounded by n, not by the data.
+    out = rows.withColumn("_within", F.coalesce(F.sum("_c").over(within), F.lit(0))).join(F.broadcast(offsets), "_range")
+    return out.withColumn("_before", F.col("_offset") + F.col("_within")).drop("_range", "_offset", "_within")
+
+
 def exact_group_quantiles(
     long_df: DataFrame, group_col: str, value_col: str, probs: dict[str, float]
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (position ``p * (n - 1)``) per group.
 
-    ``long_df`` holds (group, value) pairs with nulls already removed. Values are
-    ranked by one distributed sort; only the two order statistics around each
-    wanted position survive the filter, so no task holds a group's values.
+    ``long_df`` holds (group, value) pairs with nulls already removed. Equal pairs are
+    counted before anything is sorted, so a value that most rows share is one row from
+    then on; running counts then tell which values lie around each wanted position.
     Returns one row per group with one column per entry of ``probs``.
     """
-    ranked = with_global_position(long_df, [F.col(group_col), F.col(value_col)], "_grank")
-    counts = long_df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(group_col, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    ranked = ranked.join(F.broadcast(starts), group_col).withColumn("_r", F.col("_grank") - F.col("_start"))
-    wanted, needed = [], None
-    for name, p in probs.items():
-        pos = F.lit(p) * (F.col("_n") - 1)
-        at_lo, at_hi = F.col("_r") == F.floor(pos), F.col("_r") == F.ceil(pos)
-        wanted += [F.when(at_lo, F.col(value_col)).alias(f"_{name}_lo"), F.when(at_hi, F.col(value_col)).alias(f"_{name}_hi")]
-        needed = (at_lo | at_hi) if needed is None else needed | at_lo | at_hi
-    picked = ranked.where(needed).select(group_col, "_n", *wanted)
+    ranked = _with_rows_before(long_df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c")), [group_col, value_col])
+    groups = ranked.groupBy(group_col).agg(F.sum("_c").alias("_n"), F.min("_before").alias("_start"))
+    ranked = ranked.join(groups, group_col).withColumn("_first", F.col("_before") - F.col("_start"))
     aggs = []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)
-        lo_v, hi_v = F.max(f"_{name}_lo"), F.max(f"_{name}_hi")
-        aggs.append((lo_v + (hi_v - lo_v) * F.first(pos - F.floor(pos))).alias(name))
-    return picked.groupBy(group_col).agg(*aggs)
+        low, high = (
+            F.max(F.when((F.col("_first") <= at) & (at < F.col("_first") + F.col("_c")), F.col(value_col))) for at in (F.floor(pos), F.ceil(pos))
+        )
+        aggs.append((low + (high - low) * F.first(pos - F.floor(pos))).alias(name))
+    return ranked.groupBy(group_col).agg(*aggs)
