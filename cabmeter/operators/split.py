@@ -51,22 +51,27 @@ def random_split(
     keyed = df.withColumn("_h", h)
     order = [F.col("_h"), *[F.col(c).asc_nulls_first() for c in cols]]
     ranked = with_global_position(keyed, order, "_split_pos")
-    n = _count_scalar(df)
+    n = _count_scalar(ranked)
     n_val = F.ceil(n.cast("double") * F.lit(float(test_size)))
     out = ranked.withColumn("split", F.when(F.col("_split_pos") < n_val, "validate").otherwise("train"))
     return out.drop("_h", "_split_pos")
 
 
+def layout_partitions(rows: int) -> int:
+    """Partitions for ``rows`` training rows: at most a million rows each, and up to 32 for smaller tables."""
+    return max(1, min(32, rows // 25_000), -(-rows // 1_000_000))
+
+
 def canonical_layout(df: DataFrame, num_partitions: int | None = None, seed: int = 17) -> DataFrame:
     """The same rows in a layout that depends only on their content.
 
     Rows go to partitions by a hash of their content and are sorted within each
     partition. Learners that sample rows per partition (bagging, row
     subsampling) then see the same partitions whatever layout the input had,
-    so a fixed seed gives the same model. The default count is one partition
-    per core of the cluster, which is what iterative learners run best on.
+    so a fixed seed gives the same model. The default number of partitions
+    follows from the number of rows, not from the cluster.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = num_partitions or layout_partitions(df.count())
     cols = df.columns
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     keyed = df.withColumn("_layout", h)

@@ -177,8 +177,8 @@ def model_comparison(spark: SparkSession, data_dir: str, max_depth: int = 10, ma
 
 
 def training_inputs(df: DataFrame, label: str = LABEL) -> list[str]:
-    """Every numeric column except the label and the label-derived ones."""
-    skip = {label, "duration_hours", "average_speed", "log_duration"}
+    """Every numeric column except the label and those known only once the trip has ended."""
+    skip = {label, LABEL, "duration_hours", "average_speed", "log_duration"}
     return [c for c in numeric_columns(df) if c not in skip]
 
 
@@ -196,15 +196,17 @@ def train_model(
     patience: int = 50,
     seed: int = 42,
     overwrite: bool = False,
+    label: str = LABEL,
 ) -> tuple[FittedModel, DataFrame]:
     """Training job over a feature store: load a date range, order, split, fit
     boosted trees with early stopping, save the model, and summarise the run.
 
-    An existing model at ``model_path`` is replaced only with ``overwrite``."""
-    rows = clean.drop_missing_label(load_features(spark, store, start, end))
-    inputs = training_inputs(rows)
+    An existing model at ``model_path`` is replaced only with ``overwrite``. The
+    model learns the column ``label`` and predicts it as ``pred_<label>``."""
+    rows = load_features(spark, store, start, end).where(F.col(label).isNotNull())
+    inputs, prediction = training_inputs(rows, label), f"pred_{label}"
     if time_based:
-        labelled = split.time_split(split.prepare_training_rows(rows, tie_breaks=TIE_BREAKS), val_fraction)
+        labelled = split.time_split(split.prepare_training_rows(rows, label, tie_breaks=TIE_BREAKS), val_fraction)
     else:
         labelled = split.random_split(rows, val_fraction, seed)
     labelled = split.canonical_layout(labelled).checkpoint(eager=True)
@@ -212,7 +214,7 @@ def train_model(
     valid = labelled.where(F.col("split") == "validate")
     depth = max(1, (num_leaves - 1).bit_length())
     model = fit_boosted(
-        train, valid, inputs, LABEL, PRED, max_rounds=n_estimators, learning_rate=learning_rate,
+        train, valid, inputs, label, prediction, max_rounds=n_estimators, learning_rate=learning_rate,
         max_depth=depth, patience=patience, seed=seed,
     )
     writer = model.model.write()
@@ -220,28 +222,34 @@ def train_model(
     scored = model.predict(valid)
     summary = scored.agg(
         F.lit("boosted_trees").alias("model"),
+        F.lit(label).alias("label_col"),
         labelled.agg(F.count(F.lit(1))).scalar().alias("nrows"),
         F.lit(len(inputs)).cast("int").alias("num_features"),
         F.lit(n_estimators).cast("int").alias("n_estimators"),
         F.lit(float(learning_rate)).alias("learning_rate"),
         F.lit(num_leaves).cast("int").alias("num_leaves"),
-        metrics.rmse(LABEL, PRED).alias("rmse"),
+        metrics.rmse(label, prediction).alias("rmse"),
     )
     return model, summary
 
 
-def trained_model_path(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def trained_model_path(spark: SparkSession, data_dir: str, label: str = LABEL) -> tuple[str, DataFrame]:
     """Build a feature store from ``taxi_trips``, train on it, and return the saved model path and run summary."""
     root = scratch_path(spark, "training")
     store = build_feature_store(taxi_trips(spark, data_dir), f"{root}/store")["features"]
     model_path = f"{root}/model"
-    _, summary = train_model(spark, store, model_path)
+    _, summary = train_model(spark, store, model_path, label=label)
     summary.write.parquet(f"{root}/runs")
     return model_path, spark.read.parquet(f"{root}/runs")
 
 
 def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trained_model_path(spark, data_dir)[1]
+    return trained_model_path(spark, data_dir)[1].drop("label_col")
+
+
+def train_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job with average speed in km/h as its label."""
+    return trained_model_path(spark, data_dir, "average_speed")[1].select("model", "label_col", "nrows", "num_features", "rmse")
 
 
 # Reference SQL (DuckDB) for the ordered rows and the time split.
