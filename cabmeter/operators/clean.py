@@ -119,3 +119,14 @@ def fill_passenger_count(df: DataFrame, column: str = "passenger_count", default
     if column not in df.columns:
         return df
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(default)).cast("bigint"))
+
+
+def latest_versions(trips: DataFrame) -> DataFrame:
+    """One row per trip id: the one received last, taken whole.
+
+    Among rows received at the same time the greatest wins, compared column by column
+    in table order with nulls first. Each task keeps one row per id before the shuffle.
+    """
+    rest = [c for c in trips.columns if c not in ("id", "received_at")]
+    latest = trips.groupBy("id").agg(F.max(F.struct("received_at", *rest)).alias("_latest"))
+    return latest.select(*[F.col("id") if c == "id" else F.col("_latest").getField(c).alias(c) for c in trips.columns])

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators import clean, features
 from cabmeter.plans import sql_fragments as q
+from cabmeter.schema import TRIP_COLUMNS
 from cabmeter.sources.tables import taxi_trips
 
 
+def latest_trip_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip as it was received last, so that corrected durations replace earlier ones."""
+    return clean.latest_versions(taxi_trips(spark, data_dir))
+
+
 def drop_missing_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with a known duration; every other null stays."""
     return clean.drop_missing_label(taxi_trips(spark, data_dir))
@@ -97,6 +103,10 @@ def peak_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above; the tests compare each job with it.
+LATEST_TRIP_VERSION_SQL = f"""SELECT {q.TRIP_COLS} FROM taxi_trips
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC,
+  {', '.join(f'{c} DESC NULLS LAST' for c in TRIP_COLUMNS if c not in ('id', 'received_at'))}) = 1"""
+
 DROP_MISSING_LABEL_SQL = f"SELECT {q.TRIP_COLS} FROM taxi_trips WHERE trip_duration IS NOT NULL"
 
 FILL_PASSENGER_COUNT_SQL = """SELECT id, received_at, pickup_datetime, trip_duration,

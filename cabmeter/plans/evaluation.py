@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabmeter.functions import calendar
 from cabmeter.operators import metrics
-from cabmeter.sources.tables import prediction_log
+from cabmeter.operators.clean import latest_versions
+from cabmeter.plans import cleaning
+from cabmeter.sources.tables import prediction_log, taxi_trips
 
 Y, P = "trip_duration", "pred_trip_duration"
 
@@ -49,6 +52,22 @@ def prediction_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("run_id", "n", "skipped", "rmse", "mae", "r2", "rank")
 
 
+def prediction_errors_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and direction of each run's errors per pickup hour, judged by the durations as corrected since.
+
+    ``relabelled`` counts the predictions whose logged label was missing or has changed.
+    """
+    trips = latest_versions(taxi_trips(spark, data_dir)).where(F.col("pickup_datetime").isNotNull())
+    trips = trips.select("id", F.col(Y).alias("_y"), calendar.hour_of("pickup_datetime").alias("pickup_hour"))
+    rows = prediction_log(spark, data_dir).join(trips, "id").where(metrics.usable("_y", P))
+    return rows.groupBy("run_id", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~F.col(Y).eqNullSafe(F.col("_y"))).alias("relabelled"),
+        metrics.mae("_y", P).alias("mae"),
+        F.avg(F.col(P) - F.col("_y")).alias("bias"),
+    )
+
+
 _USABLE = "trip_duration IS NOT NULL AND pred_trip_duration IS NOT NULL AND NOT isnan(pred_trip_duration)"
 _R2 = """CASE WHEN count(y) < 2 THEN NULL WHEN var_pop(y) = 0 THEN CASE WHEN avg((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END
   ELSE 1 - avg((y - p) * (y - p)) / var_pop(y) END"""
@@ -73,3 +92,10 @@ FROM (SELECT run_id, count(y) AS n, count(*) - count(y) AS skipped, sqrt(avg((y
                    CASE WHEN {_USABLE} THEN CAST(trip_duration AS DOUBLE) END AS y,
                    CASE WHEN {_USABLE} THEN pred_trip_duration END AS p FROM prediction_log)
       GROUP BY run_id)"""
+
+PREDICTION_ERRORS_BY_HOUR_SQL = f"""SELECT run_id, CAST(hour(t.pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS n,
+  count(*) FILTER (WHERE l.trip_duration IS DISTINCT FROM t.trip_duration) AS relabelled,
+  avg(abs(pred_trip_duration - t.trip_duration)) AS mae, avg(pred_trip_duration - t.trip_duration) AS bias
+FROM prediction_log l JOIN ({cleaning.LATEST_TRIP_VERSION_SQL}) t ON l.id = t.id
+WHERE t.trip_duration IS NOT NULL AND t.pickup_datetime IS NOT NULL AND pred_trip_duration IS NOT NULL AND NOT isnan(pred_trip_duration)
+GROUP BY ALL"""

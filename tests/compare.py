@@ -34,7 +34,8 @@ def _canon(v, digits: int):
         if v == 0:
             return 0.0
         mag = math.floor(math.log10(abs(v)))
-        return round(v, max(0, digits - 1 - mag))
+        # Sums taken in another order differ in their last bits: move short decimals off the rounding border.
+        return round(v * (1 + 3e-12), max(0, digits - 1 - mag))
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):

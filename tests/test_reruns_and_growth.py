@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabmeter.geohub.density import _components
+from cabmeter.operators import features
 from cabmeter.operators.categorical import category_codes
 from cabmeter.operators.join import join_daily
-from cabmeter.plans import store
+from cabmeter.operators.profile import summary_stats
+from cabmeter.operators.split import canonical_layout, layout_partitions
+from cabmeter.plans import store, training
 from cabmeter.schema import CSV_FIELDS
 from cabmeter.sources.landed_csv import parse_trip_lines, pickup_text_check
 from cabmeter.sources.tables import taxi_trips
+from cabmeter.streaming import jobs
 
 PICKUP = CSV_FIELDS.index("pickup_datetime")
 
@@ -77,3 +81,44 @@ def test_a_large_area_is_one_component(spark):
     )
     _, labels = _components(cells, 50, ["level"])
     assert labels.agg(F.count("*"), F.count_distinct("label")).first()[:] == (75_000, 1)
+
+
+def test_streamed_rows_join_the_built_ones(spark, sf0001, tmp_path):
+    trips, landing, root = taxi_trips(spark, sf0001), str(tmp_path / "landing"), str(tmp_path / "fs")
+    early = trips.where("received_at < '2026-04-01'")
+    path = store.build_feature_store(early, root)["features"]
+    want = store.feature_rows(early)
+    for part in ("received_at >= '2026-04-01' AND received_at < '2026-05-15'", "received_at >= '2026-05-15'"):
+        trips.where(part).write.mode("append").parquet(landing)
+        jobs.start_feature_append(jobs.landing_stream(spark, landing), path, str(tmp_path / "checkpoint")).awaitTermination()
+        want = want.unionAll(features.with_all_features(trips.where(part)).select(*store.STORE_COLUMNS))
+    got = store.read_features(spark, path)
+    assert got.count() == want.count() > store.feature_rows(early).count()
+    assert got.exceptAll(want).count() == 0
+    april = store.load_features(spark, path, "2026-04-02", "2026-04-30")
+    assert april.count() == want.where("pickup_date BETWEEN '2026-04-02' AND '2026-04-30'").count() > 0
+    store.build_feature_store(early, root, overwrite=True)
+    assert store.read_features(spark, path).count() == store.feature_rows(early).count()
+
+
+def test_quartiles_of_columns_with_a_common_value(spark):
+    rows = spark.range(1001).select(F.when(F.col("id") < 900, 1).otherwise(F.col("id")).alias("a"), (F.col("id") / 8).alias("b"), F.lit(None).cast("double").alias("c"))
+    got = {r.column_name: (r["count"], r.p25, r.p50, r.p75) for r in summary_stats(rows, ["a", "b", "c"]).collect()}
+    assert got == {"a": (1001, 1.0, 1.0, 1.0), "b": (1001, 31.25, 62.5, 93.75), "c": (0, None, None, None)}
+
+
+def test_training_layout_follows_the_rows(spark):
+    assert [layout_partitions(n) for n in (0, 60_000, 5_000_000, 10**9)] == [1, 2, 32, 1000]
+    assert canonical_layout(spark.range(60_000)).select(F.spark_partition_id()).distinct().count() == 2
+
+
+def test_training_on_another_label(spark, sf0001, tmp_path):
+    path = store.build_feature_store(taxi_trips(spark, sf0001), str(tmp_path / "fs"))["features"]
+    model, summary = training.train_model(spark, path, str(tmp_path / "model"), n_estimators=20, patience=3, label="haversine_km")
+    run, rows = summary.first(), store.read_features(spark, path)
+    assert run.label_col == "haversine_km" and "haversine_km" not in model.inputs
+    assert 0 < run.rmse < rows.agg(F.stddev_pop("haversine_km")).first()[0] / 2
+    speed_inputs = training.training_inputs(rows, "average_speed")
+    assert len(speed_inputs) == 13 and not {"trip_duration", "duration_hours", "average_speed"} & set(speed_inputs)
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        training.train_model(spark, path, str(tmp_path / "none"), label="no_such_column")
