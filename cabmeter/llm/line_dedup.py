@@ -1,17 +1,19 @@
 """Removal of lines that an earlier document already has, by pairwise alignment.
 
 A shared line that is long enough not to recur by chance points each later document to
-the earliest one that has it. The two are aligned with patience diff: lines that occur
-once in both give fixed points in a common order, and the stretches between are aligned
-likewise. Common blocks of enough words are deleted from the later document, so the
-earliest copy of every line stays.
+the earliest one that has it. The two are aligned with patience diff: what occurs once
+in both gives fixed points in a common order, and the stretches between are aligned
+likewise. Aligned are not single lines but the shortest runs of lines with enough words,
+so a short line never takes the place of a long passage. Common runs are deleted from
+the later document, so the earliest copy of every line stays.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,11 +25,23 @@ from cabmeter.session import scratch_path
 MIN_WORDS = 6
 
 
-def line_hashes(text: bytes | None) -> tuple[list[int], list[int]]:
-    """A hash and the number of words of every line with a word, without white space at its ends."""
+def line_runs(text: bytes | None, min_words: int) -> tuple[list[int], list[int], list[int]]:
+    """First line, number of lines and hash of the shortest runs with ``min_words`` words or more.
+
+    There is one from each line on and one up to each line, as far as the text has the
+    words; together they cover every longer block. Only lines with a word count, without
+    white space at their ends.
+    """
     lines = [line for line in map(bytes.strip, (text or b"").split(b"\n")) if line]
-    hashes = [int.from_bytes(hashlib.blake2b(line, digest_size=8).digest(), "big", signed=True) for line in lines]
-    return hashes, [len(line.split()) for line in lines]
+    hashes = [hashlib.blake2b(line, digest_size=8).digest() for line in lines]
+    total = list(accumulate((len(line.split()) for line in lines), initial=0))
+    spans = set()
+    for i in range(len(lines)):
+        spans.add((i, bisect_left(total, total[i] + min_words, i + 1)))
+        spans.add((bisect_right(total, total[i + 1] - min_words, 0, i + 1) - 1, i + 1))
+    runs = sorted((start, end) for start, end in spans if 0 <= start and end <= len(lines))
+    joined = (hashes[i] if j == i + 1 else hashlib.blake2b(b"".join(hashes[i:j]), digest_size=8).digest() for i, j in runs)
+    return [i for i, _ in runs], [j - i for i, j in runs], [int.from_bytes(run, "big", signed=True) for run in joined]
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -69,29 +83,19 @@ def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def common_blocks(later: tuple, earlier: tuple, min_words: int) -> list[int]:
-    """Line numbers of ``later`` in blocks of ``min_words`` words or more that ``earlier`` has too.
+def common_blocks(later: tuple, earlier: tuple) -> list[int]:
+    """Line numbers of ``later`` in runs of lines that ``earlier`` has too.
 
-    Both are (line numbers, hashes, word counts) of lines that other documents share.
-    What is left is aligned again until no such block is found, so blocks that stand in
+    Both are (first lines, numbers of lines, hashes) of runs that other documents share.
+    What is left is aligned again until nothing aligns any more, so runs that stand in
     another order are found as well.
     """
-    left, removed = list(zip(*later, strict=True)), []
-    at2, lines2, _ = earlier
-    while True:
-        blocks: list[list[int]] = []
-        last = (-2, -2)
-        for i, j in patience_diff([line for _, line, _ in left], lines2):
-            here = left[i][0], at2[j]
-            if here != (last[0] + 1, last[1] + 1):
-                blocks.append([])
-            blocks[-1].append(i)
-            last = here
-        found = {i for block in blocks if sum(left[i][2] for i in block) >= min_words for i in block}
-        if not found:
-            return removed
-        removed += [left[i][0] for i in found]
-        left = [entry for i, entry in enumerate(left) if i not in found]
+    left, theirs, removed = list(zip(*later, strict=True)), earlier[2], set()
+    while same := {left[i][2] for i, _ in patience_diff([run for *_, run in left], theirs)}:
+        removed.update(line for at, size, run in left if run in same for line in range(at, at + size))
+        left = [entry for entry in left if entry[2] not in same]
+        theirs = [run for run in theirs if run not in same]
+    return sorted(removed)
 
 
 def remove_lines(text: bytes, removed: set[int]) -> bytes:
@@ -121,27 +125,31 @@ def dedup_lines(
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "line-dedup")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    fields = [("lines", pa.list_(pa.int64())), ("words", pa.list_(pa.int64()))]
-    hashed = map_texts(rows.where("id is not null"), "text", fields, lambda: lambda texts: list(zip(*map(line_hashes, texts), strict=True)) or [[], []])
-    hashed.select("id", F.posexplode(F.arrays_zip("lines", "words")).alias("at", "line")).select("id", "at", "line.*").write.parquet(f"{path}/lines")
-    lines = spark.read.parquet(f"{path}/lines").withColumnRenamed("lines", "line")
-    shared = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("line", "first")
-    lines.join(shared, "line").write.parquet(f"{path}/shared")
+    fields = [(name, pa.list_(pa.int64())) for name in ("at", "size", "run")]
+
+    def find_runs(texts):
+        return list(zip(*(line_runs(text, min_words) for text in texts), strict=True)) or [[], [], []]
+
+    hashed = map_texts(rows.where("id is not null"), "text", fields, lambda: find_runs)
+    hashed.select("id", F.explode(F.arrays_zip("at", "size", "run")).alias("found")).select("id", "found.*").write.parquet(f"{path}/runs")
+    runs = spark.read.parquet(f"{path}/runs")
+    shared = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("run", "first")
+    runs.join(shared, "run").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
-    pairs = shared.where(f"first < id and words >= {min_words}").select("id", "first").distinct()
+    pairs = shared.where("first < id and size = 1").select("id", "first").distinct()
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
-    entry = F.sort_array(F.collect_list(F.struct("at", "line", "words"))).alias("all")
+    entry = F.sort_array(F.collect_list(F.struct("at", "size", "run"))).alias("all")
     used = shared.join(pairs.select("id").union(pairs.select("first")).distinct(), "id")
     found = used.groupBy("id").agg(entry)
     both = pairs.join(found, "id").join(found.select(F.col("id").alias("first"), F.col("all").alias("other")), "first")
-    both = both.select("id", *(F.col(f"{side}.{x}").alias(f"{side}_{x}") for side in ("all", "other") for x in ("at", "line", "words")))
+    both = both.select("id", *(F.col(f"{side}.{x}").alias(f"{side}_{x}") for side in ("all", "other") for x in ("at", "size", "run")))
 
     def align(batches):
         for batch in batches:
             ids, *sides = [column.to_pylist() for column in batch.columns]
-            removed = [common_blocks(row[:3], row[3:], min_words) for row in zip(*sides, strict=True)]
+            removed = [common_blocks(row[:3], row[3:]) for row in zip(*sides, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.list_(pa.int64()))], names=["id", "removed"])
 
     removed = both.mapInArrow(align, f"id {dict(rows.dtypes)['id']}, removed array<bigint>")

@@ -130,3 +130,10 @@ def test_line_dedup_keeps_the_earliest_copy(spark):
     rows = [(1, f"{a}\n{b}"), (2, f"new start here\n {a} \n{b}\nshort one"), (3, f"{b}\nshort one\n{a}"), (4, f"{c}\n{c}"), (5, None), (6, "")]
     found = {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("new start here\nshort one", 2), 3: ("short one", 2), 4: (f"{c}\n{c}", 0), 5: (None, 0), 6: ("", 0)}
+
+
+def test_line_dedup_finds_long_lines_behind_short_ones(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"short\n{long}"), (2, f"{long}\nshort")]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "short"}
