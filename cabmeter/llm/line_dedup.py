@@ -60,8 +60,22 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+def _numbered(lines: list[int], start: int, end: int) -> list[tuple[int, int]]:
+    """Each line of a stretch with how often it has occurred there so far."""
+    seen: Counter[int] = Counter()
+    found = []
+    for line in lines[start:end]:
+        found.append((line, seen[line]))
+        seen[line] += 1
+    return found
+
+
 def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Places (in a, in b) of the lines that both sequences have in common, in order."""
+    """Places (in a, in b) of the lines that both sequences have in common, in order.
+
+    Where a stretch has no line that occurs once on both sides, the first occurrences of
+    a line are paired, the second ones, and so on. So sequences with a common line align.
+    """
     found, todo = [], [(0, len(a), 0, len(b))]
     while todo:
         a1, a2, b1, b2 = todo.pop()
@@ -76,6 +90,9 @@ def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         in_a, in_b = Counter(a[a1:a2]), Counter(b[b1:b2])
         place = {b[j]: j for j in range(b1, b2) if in_b[b[j]] == 1}
         fixed = _increasing([(i, place[a[i]]) for i in range(a1, a2) if in_a[a[i]] == 1 and a[i] in place])
+        if not fixed:
+            numbered = {entry: j for j, entry in enumerate(_numbered(b, b1, b2), b1)}
+            fixed = _increasing([(i, numbered[entry]) for i, entry in enumerate(_numbered(a, a1, a2), a1) if entry in numbered])
         if fixed:
             found += fixed
             for (i, j), (i2, j2) in zip([(a1 - 1, b1 - 1), *fixed], [*fixed, (a2, b2)], strict=True):

@@ -125,6 +125,11 @@ def test_patience_diff_aligns_in_order():
     assert patience_diff([], [1]) == []
 
 
+def test_patience_diff_aligns_repeated_lines():
+    assert patience_diff([7], [1, 7, 2, 7, 3]) == [(0, 1)]
+    assert patience_diff([4, 7, 5, 7, 6], [1, 7, 2, 7, 3]) == [(1, 1), (3, 3)]
+
+
 def test_line_dedup_keeps_the_earliest_copy(spark):
     a, b, c = (f"{x} is a line of more than six words" for x in "abc")
     rows = [(1, f"{a}\n{b}"), (2, f"new start here\n {a} \n{b}\nshort one"), (3, f"{b}\nshort one\n{a}"), (4, f"{c}\n{c}"), (5, None), (6, "")]
