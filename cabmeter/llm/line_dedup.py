@@ -1,7 +1,7 @@
 """Removal of lines that an earlier document already has, by pairwise alignment.
 
-A shared line that is long enough not to recur by chance points each later document to
-the earliest one that has it. The two are aligned with patience diff: what occurs once
+A shared line that is long enough not to recur by chance, or a shared run of short lines
+that is, points each later document to the earliest one that has it. The two are aligned with patience diff: what occurs once
 in both gives fixed points in a common order, and the stretches between are aligned
 likewise. Aligned are not single lines but the shortest runs of lines with enough words,
 so a short line never takes the place of a long passage. Common runs are deleted from
@@ -25,23 +25,27 @@ from cabmeter.session import scratch_path
 MIN_WORDS = 6
 
 
-def line_runs(text: bytes | None, min_words: int) -> tuple[list[int], list[int], list[int]]:
+def line_runs(text: bytes | None, min_words: int) -> tuple[list[int], list[int], list[int], list[bool]]:
     """First line, number of lines and hash of the shortest runs with ``min_words`` words or more.
 
+    The last list tells which are a single line or have only lines of fewer words.
+
     There is one from each line on and one up to each line, as far as the text has the
     words; together they cover every longer block. Only lines with a word count, without
     white space at their ends.
     """
     lines = [line for line in map(bytes.strip, (text or b"").split(b"\n")) if line]
     hashes = [hashlib.blake2b(line, digest_size=8).digest() for line in lines]
-    total = list(accumulate((len(line.split()) for line in lines), initial=0))
+    words = [len(line.split()) for line in lines]
+    total = list(accumulate(words, initial=0))
     spans = set()
     for i in range(len(lines)):
         spans.add((i, bisect_left(total, total[i] + min_words, i + 1)))
         spans.add((bisect_right(total, total[i + 1] - min_words, 0, i + 1) - 1, i + 1))
     runs = sorted((start, end) for start, end in spans if 0 <= start and end <= len(lines))
     joined = (hashes[i] if j == i + 1 else hashlib.blake2b(b"".join(hashes[i:j]), digest_size=8).digest() for i, j in runs)
-    return [i for i, _ in runs], [j - i for i, j in runs], [int.from_bytes(run, "big", signed=True) for run in joined]
+    plain = [j == i + 1 or max(words[i:j]) < min_words for i, j in runs]
+    return [i for i, _ in runs], [j - i for i, j in runs], [int.from_bytes(run, "big", signed=True) for run in joined], plain
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -142,19 +146,19 @@ def dedup_lines(
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "line-dedup")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    fields = [(name, pa.list_(pa.int64())) for name in ("at", "size", "run")]
+    fields = [(name, pa.list_(pa.int64())) for name in ("at", "size", "run")] + [("plain", pa.list_(pa.bool_()))]
 
     def find_runs(texts):
-        return list(zip(*(line_runs(text, min_words) for text in texts), strict=True)) or [[], [], []]
+        return list(zip(*(line_runs(text, min_words) for text in texts), strict=True)) or [[], [], [], []]
 
     hashed = map_texts(rows.where("id is not null"), "text", fields, lambda: find_runs)
-    hashed.select("id", F.explode(F.arrays_zip("at", "size", "run")).alias("found")).select("id", "found.*").write.parquet(f"{path}/runs")
+    hashed.select("id", F.explode(F.arrays_zip("at", "size", "run", "plain")).alias("found")).select("id", "found.*").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
     shared = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("run", "first")
     runs.join(shared, "run").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
-    pairs = shared.where("first < id and size = 1").select("id", "first").distinct()
+    pairs = shared.where("first < id and plain").select("id", "first").distinct()
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     entry = F.sort_array(F.collect_list(F.struct("at", "size", "run"))).alias("all")

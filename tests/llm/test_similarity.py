@@ -142,3 +142,10 @@ def test_line_dedup_finds_long_lines_behind_short_ones(spark):
     rows = [(1, f"short\n{long}"), (2, f"{long}\nshort")]
     found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: rows[0][1], 2: "short"}
+
+
+def test_line_dedup_finds_passages_of_short_lines(spark):
+    verse = "\n".join(f"line {i}" for i in range(20))
+    rows = [(1, f"{verse}\nthe end"), (2, f"a start\n{verse}\nanother end"), (3, "line 1\nline 2\nline 4\nline 5")]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "a start\nanother end", 3: rows[2][1]}
