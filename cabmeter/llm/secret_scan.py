@@ -89,6 +89,16 @@ def high_entropy_runs(text: str, bits: float, window: int = WINDOW) -> list[tupl
     return runs
 
 
+def outside(start: int, end: int, spans: list[tuple[int, int, str]], least: int) -> list[tuple[int, int]]:
+    """The parts of a stretch outside ``spans`` (by start) that have ``least`` characters or more."""
+    parts = []
+    for s, e, _ in spans:
+        if s < end and start < e:
+            parts.append((start, s))
+            start = e
+    return [(s, e) for s, e in [*parts, (start, end)] if e - s >= least]
+
+
 class SecretScanner:
     """Finds the secrets of one text at a time."""
 
@@ -107,7 +117,7 @@ class SecretScanner:
         return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
     def entropy(self, text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-        """High-entropy stretches outside the ``known`` spans."""
+        """High-entropy stretches, without what the ``known`` spans (by start) cover of them."""
         found = []
         for m in CANDIDATE.finditer(text):
             word = m.group()
@@ -117,9 +127,8 @@ class SecretScanner:
             if bits == math.inf or self.allowed and self.allowed.fullmatch(word):
                 continue
             for start, end in high_entropy_runs(word, bits, self.window):
-                start, end = m.start() + start, m.start() + end
-                if not any(s < end and start < e for s, e, _ in known):
-                    found.append((start, end, "entropy"))
+                rest = outside(m.start() + start, m.start() + end, known, self.window)
+                found += [(s, e, "entropy") for s, e in rest]
         return found
 
 
