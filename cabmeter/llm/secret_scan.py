@@ -13,6 +13,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -35,12 +36,14 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Strings that look random and are no secrets: UUIDs, checksums of packages, alphabets, placeholders.
+#: Whole strings that look random and are no secrets: UUIDs and checksums of packages.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     r"(?:sha(?:1|256|384|512)|md5)[-:=].*",
-    r"(?i:.*(?:abcdefghij|0123456789|example|placeholder|x{6}).*)",
 )
+#: Alphabets and placeholders. They explain the part between separators that has them, not a whole path.
+PLACEHOLDER = re.compile(r"abcdefghij|0123456789|example|placeholder|x{6}", re.IGNORECASE)
+PART = re.compile(r"[A-Za-z0-9]+")
 
 
 @dataclass(frozen=True)
@@ -116,10 +119,18 @@ class SecretScanner:
                     found.append((m.start(), rank, m.end(), kind))
         return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
+    def candidates(self, text: str) -> Iterator[re.Match]:
+        """Strings to judge; of one with a placeholder, the other parts, each by itself."""
+        for m in CANDIDATE.finditer(text):
+            if self.allowed and PLACEHOLDER.search(m.group()):
+                yield from (part for part in PART.finditer(text, *m.span()) if not PLACEHOLDER.search(part.group()))
+            else:
+                yield m
+
     def entropy(self, text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
         """High-entropy stretches, without what the ``known`` spans (by start) cover of them."""
         found = []
-        for m in CANDIDATE.finditer(text):
+        for m in self.candidates(text):
             word = m.group()
             if word.isalpha():
                 continue
