@@ -140,52 +140,56 @@ def dedup_lines(
     ``min_words`` words stay. Returns for every row ``id_col``, the shortened text as
     ``text_col`` (null stays null), n_lines and n_removed (lines with a word), and the
     columns named in ``also``, whose names must differ from these. Lines
-    repeated inside one document stay. Rows with equal ids are one document when lines
-    are looked up, and each loses what any of them shares; a null id shares nothing.
+    repeated inside one document stay. Rows with equal ids are compared with smaller ids
+    only, each by its own text; a null id shares nothing.
     Other columns are not read.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "line-dedup")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Rows with equal ids are told apart by a hash of their texts.
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     fields = [(name, pa.list_(pa.int64())) for name in ("at", "size", "run")] + [("plain", pa.list_(pa.bool_()))]
 
     def find_runs(texts):
         return list(zip(*(line_runs(text, min_words) for text in texts), strict=True)) or [[], [], [], []]
 
     hashed = map_texts(rows.where("id is not null"), "text", fields, lambda: find_runs)
-    hashed.select("id", F.explode(F.arrays_zip("at", "size", "run", "plain")).alias("found")).select("id", "found.*").write.parquet(f"{path}/runs")
+    hashed = hashed.select("id", "version", F.explode(F.arrays_zip("at", "size", "run", "plain")).alias("found"))
+    hashed.select("id", "version", "found.*").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
-    shared = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("run", "first")
+    holders = F.min("id").alias("first"), F.min_by("version", "id").alias("first_version"), F.max("id").alias("last")
+    shared = runs.groupBy("run").agg(*holders).where("first < last").drop("last")
     runs.join(shared, "run").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
-    pairs = shared.where("first < id and plain").select("id", "first").distinct()
+    pairs = shared.where("first < id and plain").select("id", "version", "first", "first_version").distinct()
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     entry = F.sort_array(F.collect_list(F.struct("at", "size", "run"))).alias("all")
-    used = shared.join(pairs.select("id").union(pairs.select("first")).distinct(), "id")
-    found = used.groupBy("id").agg(entry)
-    both = pairs.join(found, "id").join(found.select(F.col("id").alias("first"), F.col("all").alias("other")), "first")
-    both = both.select("id", *(F.col(f"{side}.{x}").alias(f"{side}_{x}") for side in ("all", "other") for x in ("at", "size", "run")))
+    used = shared.join(pairs.select("id", "version").union(pairs.select("first", "first_version")).distinct(), ["id", "version"])
+    found = used.groupBy("id", "version").agg(entry)
+    other = found.select(F.col("id").alias("first"), F.col("version").alias("first_version"), F.col("all").alias("other"))
+    both = pairs.join(found, ["id", "version"]).join(other, ["first", "first_version"])
+    both = both.select("id", "version", *(F.col(f"{side}.{x}").alias(f"{side}_{x}") for side in ("all", "other") for x in ("at", "size", "run")))
 
     def align(batches):
         for batch in batches:
-            ids, *sides = [column.to_pylist() for column in batch.columns]
+            _, _, *sides = [column.to_pylist() for column in batch.columns]
             removed = [common_blocks(row[:3], row[3:]) for row in zip(*sides, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.list_(pa.int64()))], names=["id", "removed"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(removed, pa.list_(pa.int64()))], names=["id", "version", "removed"])
 
-    removed = both.mapInArrow(align, f"id {dict(rows.dtypes)['id']}, removed array<bigint>")
-    removed = removed.select("id", F.explode("removed").alias("at")).groupBy("id").agg(F.collect_set("at").alias("removed"))
+    removed = both.mapInArrow(align, f"id {dict(rows.dtypes)['id']}, version bigint, removed array<bigint>")
+    removed = removed.select("id", "version", F.explode("removed").alias("at")).groupBy("id", "version").agg(F.collect_set("at").alias("removed"))
 
     def shorten(texts, gone):
         made = []
         for text, numbers in zip(texts, gone, strict=True):
             count = sum(1 for line in (text or b"").split(b"\n") if line.strip())
-            some = {n for n in numbers or () if n < count}
+            some = set(numbers or ())
             made.append((remove_lines(text, some).decode() if some else text and text.decode(), count, len(some)))
         return list(zip(*made, strict=True)) if made else [[], [], []]
 
     fields = [(text_col, pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())]
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), *also)
-    removed = removed.select(F.col("id").alias("_id"), F.col("removed").alias("_removed"))
-    shortened = map_texts(rows.join(removed, "_id", "left"), "_text", fields, lambda: shorten, also=("_removed",))
+    rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_version"), F.col(text_col).alias("_text"), *also)
+    removed = removed.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("removed").alias("_removed"))
+    shortened = map_texts(rows.join(removed, ["_id", "_version"], "left").drop("_version"), "_text", fields, lambda: shorten, also=("_removed",))
     return shortened.withColumnRenamed("_id", id_col)

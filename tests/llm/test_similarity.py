@@ -149,3 +149,10 @@ def test_line_dedup_finds_passages_of_short_lines(spark):
     rows = [(1, f"{verse}\nthe end"), (2, f"a start\n{verse}\nanother end"), (3, "line 1\nline 2\nline 4\nline 5")]
     found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: rows[0][1], 2: "a start\nanother end", 3: rows[2][1]}
+
+
+def test_line_dedup_of_rows_with_equal_ids(spark):
+    a, b, c = (f"{x} is a line of more than six words" for x in "abc")
+    rows = [(1, a), (2, f"{a}\n{b}"), (2, f"{c}\n{a}"), (3, f"{b}\n{c}\nnew")]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, a), (2, b), (2, c), (3, "new")]
