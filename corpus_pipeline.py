@@ -5,8 +5,9 @@ table and data_dir holds the side tables (labels, benchmark). It works on all th
 stage before has kept. run() writes every stage's result under the shared checkpoint
 folder and reads it again, so a lost executor costs one stage at most.
 
-Documents are dropped by id: one with a null id is never dropped, and rows with equal
-ids go together.
+One with a null id is never dropped. The quality classifier and decontamination drop by
+id, so rows with equal ids go together there; near copies and the mix tell them apart by
+their texts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from cabmeter.session import scratch_path
 from cabmeter.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with an id, each with a number from its id and text as ``_row``."""
+    return docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     scores = score_quality(docs, read_table(spark, data_dir, "labels"))
@@ -42,9 +48,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group linked by 80 per cent of their five-word shingles."""
-    copies = join_similar(docs, width=5, percent=80).where("component_id < doc_id").select("doc_id")
-    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    rows = numbered(docs)
+    groups = join_similar(rows, width=5, percent=80, id_col="_row").select("_row", "component_id").distinct()
+    ids = groups.join(rows.select("_row", "doc_id"), "_row")
+    first = ids.groupBy("component_id").agg(F.min_by("_row", F.struct("doc_id", "_row")).alias("_row")).select("_row")
+    kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,8 +67,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     A document without an id cannot be asked for and is left out.
     """
-    taken = mix_sources(docs.where("doc_id is not null")).where("copies > 0").select("doc_id", "size", "target", "copies", "taken")
-    return docs.join(taken, "doc_id")
+    rows = numbered(docs)
+    taken = mix_sources(rows, id_col="_row").where("copies > 0").select("_row", "size", "target", "copies", "taken")
+    return rows.join(taken, "_row").drop("_row")
 
 
 STAGES = [
