@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables of one folder: documents, labels, benchmark and pages.
+"""Corpus jobs over the tables of one folder: documents, labels, benchmark, pages and embeddings.
 
 Each takes (spark, data_dir) and applies one operator of this package to the whole
 table with its usual parameters. Digest columns stand for long results, so that two
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm import (
-    byte_dedup, decontaminate, line_dedup, mixing, quality_classifier, quality_rules, secret_scan, shingle_join, token_counts, url_filter,
+    byte_dedup, decontaminate, fill_in_middle, license_scan, line_dedup, mixing, quality_classifier, quality_rules, secret_scan, shingle_join, token_counts,
+    url_filter, whitening,
 )
+from cabmeter.session import scratch_path
 from cabmeter.sources.tables import read_table
 
 
@@ -80,3 +82,59 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks of lines that it shares with earlier ones."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes, and where it has the phrases always reported."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrase_words").cast("bigint").alias("n_base"),
+        F.array_min("phrase_words").alias("first_word"),
+        F.array_max("phrase_words").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading components of every complete embedding, uncorrelated and of unit variance.
+
+    Entries count as whole numbers of 1/1024, moved by 100000, so that each vector's
+    distance from the mean (deviation) is exact; it is null beyond the range of bigint.
+    The rounded vectors are written once for the passes over them.
+    """
+    rows = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf"))))
+    path = scratch_path(spark, "whitening")
+    rows.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000).alias("x")).write.parquet(path)
+    vectors = spark.read.parquet(path)
+    model = whitening.fit_whitening(vectors, "x")
+    if model is None:
+        nothing = "vec_id, 0 as component, 0L as n, 0L as deviation, 0D as whitened, 0D as explained, 0D as identity_error".split(", ")
+        return vectors.where("false").selectExpr(*nothing)
+    white = whitening.whiten(vectors, model, "x")
+    error = whitening.identity_error(white, model)
+    sums = F.array(*(F.lit(int(s)) for s in model.sums))
+    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n), x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    shares = F.array(*(F.lit(float(v / model.variance)) for v in model.values))
+    return white.select("vec_id", deviation.alias("deviation"), F.posexplode(F.arrays_zip("whitened", shares.alias("explained"))).alias("at", "part")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "part.whitened",
+        "part.explained",
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def make_infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, and proof that its text can be restored."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    back = fill_in_middle.restore_texts(made.withColumn("output_sha256", F.sha2("output", 256)))
+    return back.select(
+        "doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256")
+    )
