@@ -62,7 +62,7 @@ def test_forest_importances_and_reload(spark, split_rows, tmp_path):
 def test_boosting_stops_early_and_curve_is_consistent(split_rows):
     train, valid = split_rows
     model = fit_boosted(
-        train, valid, MODEL_INPUTS, LABEL, "pred_trip_duration", max_rounds=60, patience=5, first_budget=20, with_curve=True
+        train, valid, MODEL_INPUTS, LABEL, "pred_trip_duration", max_rounds=60, patience=5
     )
     best = model.info["best_round"]
     curve = model.info["curve"]
@@ -71,6 +71,7 @@ def test_boosting_stops_early_and_curve_is_consistent(split_rows):
     assert min(curve, key=lambda r: (r[2], r[0]))[0] == best
     assert all(b[1] <= a[1] + 1e-9 for a, b in zip(curve, curve[1:]))
     assert _rmse(model, valid) < _mean_rmse(train, valid)
+    assert _rmse(model, valid) == pytest.approx(model.info["valid_rmse"])
 
 
 def test_training_job_saves_a_model_that_scores_every_row(spark, sf0001, tmp_path):
