@@ -55,23 +55,24 @@ def with_global_position(
     return out.drop("_gp_mid", "_gp_part", "_gp_pos", "_gp_off")
 
 
-def _with_rows_before(counts: DataFrame, order: list[str]) -> DataFrame:
-    """Adds ``_before``, the sum of ``_c`` over all rows that sort ahead.
+def with_totals_before(rows: DataFrame, order: list[str], totals: dict[str, str]) -> DataFrame:
+    """Adds the sum of each column of ``totals`` over all rows that sort ahead, under the name given there.
 
-    The rows are written once, cut into ranges of ``order``; each range is summed by
-    itself and starts at the total of the ranges ahead of it.
+    ``order`` must tell all rows apart. The rows are written once, cut into ranges of it;
+    each range is summed by itself and starts at the totals of the ranges ahead of it.
     """
-    spark = counts.sparkSession
-    n, path = int(spark.conf.get("spark.sql.shuffle.partitions")), scratch_path(spark, "value-counts")
-    counts.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    spark = rows.sparkSession
+    n, path = int(spark.conf.get("spark.sql.shuffle.partitions")), scratch_path(spark, "running-totals")
+    rows.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy("_range").agg(F.sum("_c").alias("_total"))
-    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(ahead), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("_range").agg(*(F.sum(c).alias(c) for c in totals))
+    offsets = ranges.select("_range", *(F.sum(c).over(ahead).alias(f"_ahead_{c}") for c in totals))
     # One row per range: its size is bounded by n, not by the data.
-    out = rows.withColumn("_within", F.coalesce(F.sum("_c").over(within), F.lit(0))).join(F.broadcast(offsets), "_range")
-    return out.withColumn("_before", F.col("_offset") + F.col("_within")).drop("_range", "_offset", "_within")
+    out = rows.withColumns({f"_within_{c}": F.sum(c).over(within) for c in totals}).join(F.broadcast(offsets), "_range")
+    sums = {name: F.coalesce(f"_ahead_{c}", F.lit(0)) + F.coalesce(f"_within_{c}", F.lit(0)) for c, name in totals.items()}
+    return out.withColumns(sums).drop("_range", *(f"{kind}_{c}" for c in totals for kind in ("_ahead", "_within")))
 
 
 def exact_group_quantiles(
@@ -84,7 +85,8 @@ def exact_group_quantiles(
     then on; running counts then tell which values lie around each wanted position.
     Returns one row per group with one column per entry of ``probs``.
     """
-    ranked = _with_rows_before(long_df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c")), [group_col, value_col])
+    counts = long_df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = with_totals_before(counts, [group_col, value_col], {"_c": "_before"})
     groups = ranked.groupBy(group_col).agg(F.sum("_c").alias("_n"), F.min("_before").alias("_start"))
     ranked = ranked.join(groups, group_col).withColumn("_first", F.col("_before") - F.col("_start"))
     aggs = []
