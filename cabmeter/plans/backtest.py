@@ -68,8 +68,9 @@ def fit_from_products(products: np.ndarray) -> tuple[float, np.ndarray, np.ndarr
     filled = use.T @ products @ use
     mean = filled[0] / n
     spread = filled / n - np.outer(mean, mean)
-    scale = np.sqrt(np.maximum(np.diag(spread)[2:], 0))
-    varies = scale > 1e-9 * np.maximum(np.sqrt(np.diag(filled)[2:] / n), 1e-3)
+    # Less variance than this beside the squares that it comes from is rounding.
+    varies = np.diag(spread)[2:] > 1e-12 * np.diag(filled)[2:] / n
+    scale = np.sqrt(np.where(varies, np.diag(spread)[2:], 1.0))
     weights = np.zeros(size)
     if varies.any():
         within = spread[2:, 2:][np.ix_(varies, varies)] / np.outer(scale[varies], scale[varies])
