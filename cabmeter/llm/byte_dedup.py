@@ -155,7 +155,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "byte-dedup")
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    texts, blocks = text_blocks(rows, f"{path}/texts", block_bytes)
+    kept, blocks = text_blocks(rows, f"{path}/texts", block_bytes)
+    texts = kept.groupBy("block")
 
     def send_anchors(key, table):
         block = Block(table)

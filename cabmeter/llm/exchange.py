@@ -11,24 +11,27 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PACKED = "receiver bigint, sender bigint, data binary, more binary"
 
 
-def text_blocks(rows: DataFrame, path: str, block_bytes: int) -> tuple[GroupedData, int]:
-    """The (id, text) rows kept at ``path`` and grouped by ``block``, with the number of blocks.
+def text_blocks(rows: DataFrame, path: str, block_bytes: int) -> tuple[DataFrame, int]:
+    """The (id, text, ...) rows kept at ``path`` with the number of their ``block``, and the number of blocks.
 
-    Equal ids share a block. The table is bucketed, so that each pass over the blocks
-    reads them where they are instead of shuffling texts again.
+    Equal ids share a block. The table is bucketed, so that each pass over the blocks, by
+    groupBy("block"), reads them where they are instead of shuffling texts again. Where
+    there are more blocks than Spark allows buckets, a bucket holds several.
     """
+    spark = rows.sparkSession
     blocks = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
+    buckets = min(blocks, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     block = F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text"))), F.lit(blocks))
     name = f"text_blocks_{uuid.uuid4().hex}"
-    blocked = rows.withColumn("block", block).repartition(blocks, "block")
-    blocked.write.option("path", path).bucketBy(blocks, "block").saveAsTable(name)
-    return rows.sparkSession.table(name).groupBy("block"), blocks
+    blocked = rows.withColumn("block", block).repartition(buckets, "block")
+    blocked.write.option("path", path).bucketBy(buckets, "block").saveAsTable(name)
+    return spark.table(name), blocks
 
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:

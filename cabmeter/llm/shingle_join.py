@@ -138,10 +138,44 @@ def join_similar(
     equal ids count as one document with all their links; a null id has no component.
     Other columns are not read.
     """
-    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "shingle-join")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    path = scratch_path(docs.sparkSession, "shingle-join")
+    kept, blocks = text_blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), f"{path}/texts", block_bytes)
+    found = _find_groups(kept, blocks, path, width, percent, block_texts, block_shingles)
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
-    texts, blocks = text_blocks(rows, f"{path}/texts", block_bytes)
+
+def drop_similar(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
+    block_texts: int = BLOCK_TEXTS, block_shingles: int = BLOCK_SHINGLES, block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Keeps one row, that with the smallest id, of each group that join_similar() finds.
+
+    Rows are told apart by id and text, so equal ids with different texts are judged by
+    their texts; of equal rows one stays. Texts without words are similar to none. Rows
+    without an id stay as they are. All columns are kept. Texts are shuffled once, into
+    their blocks; after that only ids move, and the blocks drop what has to go.
+    """
+    path, names = scratch_path(docs.sparkSession, "drop-similar"), docs.columns
+    whole = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in names if c != text_col))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.xxhash64(id_col, text_col).alias("id"), F.col(text_col).alias("text"), whole.alias("rest"))
+    kept, blocks = text_blocks(rows, f"{path}/texts", block_bytes)
+    groups = _find_groups(kept.select("id", "text", "block"), blocks, path, width, percent, block_texts, block_shingles)
+    order = F.struct(F.col("rest").getField(id_col), F.col("id"))
+    placed = kept.select("id", "block", order.alias("order")).join(groups.select("id", "component_id").distinct(), "id")
+    first = placed.groupBy("component_id").agg(F.min_by(F.struct("id", "block"), "order").alias("first")).select("first.*")
+
+    def take(left: pa.Table, right: pa.Table) -> pa.Table:
+        ids, places = np.unique(left.column("id").to_numpy(), return_index=True)
+        return left.take(pa.array(np.sort(places[np.isin(ids, right.column("id").to_numpy())]))).select(["text", "rest"])
+
+    left = kept.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(take, kept.select("text", "rest").schema)
+    found = left.select(*(F.col("text").alias(c) if c == text_col else F.col("rest").getField(c).alias(c) for c in names))
+    return found.unionByName(docs.where(F.col(id_col).isNull()))
+
+
+def _find_groups(kept: DataFrame, blocks: int, path: str, width: int, percent: int, block_texts: int, block_shingles: int) -> DataFrame:
+    """(id, n_shingles, component_id) of every row of text_blocks(); see join_similar()."""
+    spark, texts = kept.sparkSession, kept.groupBy("block")
 
     def send(key, table):
         sets = [shingle_set(t, width) for t in table.column("text").cast(pa.binary()).to_pylist()]
@@ -167,7 +201,7 @@ def join_similar(
         return pa.table([left.column("id"), *(pa.array(c, kind) for c, kind in columns)], names=["id", "n_shingles", "mark", "mark2", "signatures"])
 
     # Most signatures occur in one text only; they leave before anything is joined.
-    kind = dict(rows.dtypes)["id"]
+    kind = dict(kept.dtypes)["id"]
     shared = texts.applyInArrow(send, PACKED).groupBy("receiver").applyInArrow(lambda table: find_shared(table, np.uint32), PACKED)
     described = texts.cogroup(shared.groupBy("receiver")).applyInArrow(
         describe, f"id {kind}, n_shingles bigint, mark bigint, mark2 bigint, signatures array<bigint>"
@@ -238,4 +272,4 @@ def join_similar(
     found = connected_components(links.where("a <> b"))
     groups = firsts.join(found, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("component"))
     groups = groups.groupBy("id").agg(F.min("component").alias("component"))
-    return sets.join(groups, "id", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    return sets.join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
