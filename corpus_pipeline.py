@@ -5,9 +5,9 @@ table and data_dir holds the side tables (labels, benchmark). It works on all th
 stage before has kept. run() writes every stage's result under the shared checkpoint
 folder and reads it again, so a lost executor costs one stage at most.
 
-One with a null id is never dropped. The quality classifier and decontamination drop by
-id, so rows with equal ids go together there; near copies and the mix tell them apart by
-their texts.
+A document is not dropped for lack of an id; only the mix, which takes a share of all, may
+leave it out. The quality classifier and decontamination drop by id, so rows with equal ids
+go together there; near copies and the mix tell them apart by their texts.
 """
 
 from __future__ import annotations
@@ -19,16 +19,11 @@ from cabmeter.llm.decontaminate import contaminated, find_benchmark_passages
 from cabmeter.llm.line_dedup import dedup_lines
 from cabmeter.llm.mixing import mix_sources
 from cabmeter.llm.quality_classifier import score_quality
-from cabmeter.llm.shingle_join import join_similar
+from cabmeter.llm.shingle_join import drop_similar
 from cabmeter.session import scratch_path
 from cabmeter.sources.tables import read_table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with an id, each with a number from its id and text as ``_row``."""
-    return docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     scores = score_quality(docs, read_table(spark, data_dir, "labels"))
@@ -36,24 +31,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deletes lines that an earlier document has; documents that lose all their lines go."""
+    """Deletes lines that an earlier document has; documents that lose all their lines go.
+
+    Null, empty and wordless texts have no lines to lose and stay.
+    """
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
     left = dedup_lines(packed, also=("_rest",)).where("n_removed = 0 or n_removed < n_lines")
-    left = left.select("doc_id", "text", *(F.col("_rest").getField(c).alias(c) for c in rest), "n_removed")
+    values = {c: F.col("_rest").getField(c) for c in rest}
     if "n_chars" in rest:
-        left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("bigint"))
-    return left.select(*docs.columns)
+        values["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return left.select(*(values[c].alias(c) if c in values else c for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group linked by 80 per cent of their five-word shingles."""
-    rows = numbered(docs)
-    groups = join_similar(rows, width=5, percent=80, id_col="_row").select("_row", "component_id").distinct()
-    ids = groups.join(rows.select("_row", "doc_id"), "_row")
-    first = ids.groupBy("component_id").agg(F.min_by("_row", F.struct("doc_id", "_row")).alias("_row")).select("_row")
-    kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    return drop_similar(docs, width=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,11 +58,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, each with the number of its copies and its words in them.
 
-    A document without an id cannot be asked for and is left out.
+    Adds size, target, copies and taken, in place of columns with these names. Equal rows
+    become one with the copies of all; rows without an id are mixed like others.
     """
-    rows = numbered(docs)
-    taken = mix_sources(rows, id_col="_row").where("copies > 0").select("_row", "size", "target", "copies", "taken")
-    return rows.join(taken, "_row").drop("_row")
+    added = ("size", "target", "copies", "taken")
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns)).drop(*added)
+    mixed = mix_sources(rows, id_col="_row").groupBy("_row").agg(
+        F.first("size").alias("size"), F.first("target").alias("target"), F.sum("copies").alias("copies"), F.sum("taken").alias("taken")
+    )
+    return rows.dropDuplicates(["_row"]).join(mixed.where("copies > 0"), "_row").drop("_row")
 
 
 STAGES = [
