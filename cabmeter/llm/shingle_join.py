@@ -250,22 +250,22 @@ def _find_groups(kept: DataFrame, blocks: int, path: str, width: int, percent: i
         pairs: dict = {}
         for text_id, pair in zip(right.column("id").to_pylist(), right.column("pair").to_pylist(), strict=True):
             pairs.setdefault(text_id, []).append(pair)
-        made = []
-        for text_id, text in zip(left.column("id").to_pylist(), left.column("text").cast(pa.binary()).to_pylist(), strict=True):
-            if text_id in pairs:
-                shingles = shingle_set(text, width).view(np.int64)
-                made += [(pair, text_id, shingles) for pair in pairs[text_id]]
-        columns = zip(list(zip(*made, strict=True)) or [[]] * 3, (pa.int64(), right.schema.field("id").type, pa.list_(pa.int64())), strict=True)
-        return pa.table([pa.array(c, k) for c, k in columns], names=["pair", "id", "shingles"])
+        rows, chosen = [], []
+        for row, text_id in enumerate(left.column("id").to_pylist()):
+            here = pairs.get(text_id, ())
+            rows += [row] * len(here)
+            chosen += here
+        found = left.select(["id", "text"]).take(pa.array(rows, pa.int64()))
+        return found.add_column(0, "pair", pa.array(chosen, pa.int64()))
 
-    members = texts.cogroup(wanted.groupBy("block")).applyInArrow(fetch, f"pair bigint, id {kind}, shingles array<bigint>")
+    # Texts take less room than their shingles, which don't compress.
+    members = texts.cogroup(wanted.groupBy("block")).applyInArrow(fetch, f"pair bigint, id {kind}, text string")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         order = np.argsort(ids, kind="stable")
-        column = table.column("shingles").combine_chunks()
-        flat, ends = column.flatten().to_numpy().view(np.uint64), column.offsets.to_numpy() - column.offsets[0].as_py()
-        group = linked_groups([flat[ends[i] : ends[i + 1]] for i in order], percent)
+        texts = table.column("text").cast(pa.binary())
+        group = linked_groups([shingle_set(texts[int(i)].as_py(), width) for i in order], percent)
         return pa.table({"a": ids[order], "b": ids[order][group]})
 
     links = members.groupBy("pair").applyInArrow(compare, f"a {kind}, b {kind}")
