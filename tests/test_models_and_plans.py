@@ -6,16 +6,17 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cabmeter.geohub.density import GridParams, fit_geohubs, label_trips
 from cabmeter.models.duration import fit_boosted, fit_forest, fit_linear
 from cabmeter.operators import clean, split
 from cabmeter.plans import cleaning, store, training
-from cabmeter.plans.scoring import load_model, predict_durations_of, score
+from cabmeter.plans.scoring import load_model, predict_durations_of, run_batch, score
 from cabmeter.schema import LABEL, MODEL_INPUTS
 from cabmeter.sources.landed_csv import parse_trip_lines, read_landed_lines, read_trip_csv
-from cabmeter.sources.tables import incoming_trips, taxi_trips, trip_csv_lines
+from cabmeter.sources.tables import day_conditions, incoming_trips, table_path, taxi_trips, trip_csv_lines
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,11 @@ def test_training_job_saves_a_model_that_scores_every_row(spark, sf0001, tmp_pat
     assert bad == 0
     with pytest.raises(ValueError):
         score(incoming.drop("vendor_id"), load_model(str(tmp_path / "model")))
+    job = (spark, table_path(sf0001, "incoming_trips"), day_conditions(spark, sf0001), str(tmp_path / "model"), str(tmp_path / "scored"))
+    assert run_batch(*job).count() > 7
+    with pytest.raises(AnalysisException):
+        run_batch(*job)
+    assert run_batch(*job, limit=7, overwrite=True).count() == 7
 
 
 def test_time_based_training(spark, sf0001, tmp_path):
