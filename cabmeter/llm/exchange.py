@@ -30,8 +30,11 @@ def text_blocks(rows: DataFrame, path: str, block_bytes: int) -> tuple[DataFrame
     block = F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text"))), F.lit(blocks))
     name = f"text_blocks_{uuid.uuid4().hex}"
     blocked = rows.withColumn("block", block).repartition(buckets, "block")
-    blocked.write.option("path", path).bucketBy(buckets, "block").saveAsTable(name)
-    return spark.table(name), blocks
+    blocked.write.option("path", path).option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(name)
+    table = spark.table(name)
+    # The files stay, and so does what the plan knows of their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table, blocks
 
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
