@@ -2,7 +2,7 @@
 
 Points are snapped to square cells of side ``cell`` degrees and counted. A
 cell is *core* when its own and its eight neighbours' points number at least
-``min_samples``. Adjacent core cells are joined into components by iterative
+``min_samples``, or a fixed share of all points where that is more. Adjacent core cells are joined into components by iterative
 minimum-label propagation; a component with fewer than ``min_cluster_size``
 points is noise. Repeating this on cells twice, four times, ... as wide gives
 a tree of components over falling density, and clusters are chosen from that
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.geo import nan_to_null
@@ -34,10 +34,19 @@ NOISE = -1
 
 @dataclass(frozen=True)
 class GridParams:
+    """Cell size in degrees, number of levels, and what is dense or large enough.
+
+    Both limits are a number of points or a share of all points of a side, whichever is
+    more. The shares keep the hubs apart however many trips there are, and bound the
+    number of clusters.
+    """
+
     cell: float = 0.001
     min_samples: int = 50
     min_cluster_size: int = 500
     levels: int = 3
+    sample_share: float = 0.0003
+    cluster_share: float = 0.003
 
 
 def cell_of(lon: Column, lat: Column, cell: float) -> tuple[Column, Column]:
@@ -55,11 +64,11 @@ def _key(cx: Column, cy: Column) -> Column:
     return cx * F.lit(1 << 31) + cy
 
 
-def _components(counts: DataFrame, min_samples: int, graph: list[str]) -> tuple[DataFrame, DataFrame]:
+def _components(counts: DataFrame, graph: list[str]) -> tuple[DataFrame, DataFrame]:
     """Core flags of occupied cells and the component label of every core cell.
 
-    ``counts`` holds (graph..., cx, cy, n); each distinct value of the ``graph``
-    columns is a separate grid, and all grids are solved in the same rounds.
+    ``counts`` holds (graph..., cx, cy, n, min_samples); each distinct value of the
+    ``graph`` columns is a separate grid, and all grids are solved in the same rounds.
     Returns ``cells`` (graph..., cx, cy, n, core) and ``labels``
     (graph..., cx, cy, n, label), where a label is the packed key of the
     component's smallest cell.
@@ -69,7 +78,7 @@ def _components(counts: DataFrame, min_samples: int, graph: list[str]) -> tuple[
     hood = spread.groupBy(*g, (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")).agg(
         F.sum("n").alias("hood")
     )
-    cells = counts.join(hood, [*g, "cx", "cy"], "left").withColumn("core", F.col("hood") >= min_samples)
+    cells = counts.join(hood, [*g, "cx", "cy"], "left").withColumn("core", F.col("hood") >= F.col("min_samples"))
     cells = cells.select(*g, "cx", "cy", "n", "core").checkpoint(eager=True)
     core = cells.where("core").select(*g, "cx", "cy", "n")
     labels = core.select(*g, "cx", "cy", _key(F.col("cx"), F.col("cy")).alias("label")).checkpoint(eager=True)
@@ -118,56 +127,52 @@ def _with_border(cells: DataFrame, core_cluster: DataFrame, graph: list[str]) ->
     return out.select(*g, "cx", "cy", label.cast("int").alias("cluster")).where(F.col("cluster").isNotNull())
 
 
-def select_clusters(nodes: list[dict], levels: int, cell: float) -> list[tuple[int, int]]:
-    """Pick clusters from the level tree by excess of mass.
+def select_clusters(nodes: DataFrame, levels: int) -> DataFrame:
+    """Picks clusters from the level trees by excess of mass.
+
+    ``nodes`` are components of at least the minimum size: ``side`` (one tree each),
+    ``level``, ``label``, ``size`` and ``parent``, the label of the enclosing component
+    one level up, null at the top. A node whose parent has no other child continues the
+    parent's cluster; a split starts new clusters. The mass of a cluster is the sum over
+    its levels of size times density, which doubles with each finer level. A cluster is
+    kept when its own mass is at least the kept mass of its descendants, unless one
+    around it is kept. A lone top component spans all clusters and is never kept by
+    itself. Returns the (side, level, label, size) of the first node of every kept
+    cluster.
 
-    ``nodes`` are components of at least the minimum size: ``level``, ``label``,
-    ``size`` and ``parent`` (the label of the enclosing component one level up,
-    None at the top). A node whose parent has no other child continues the
-    parent's cluster; a split starts new clusters. The mass of a cluster is the
-    sum over its levels of size times the density step ``1 / (cell * 2**level)``.
-    Walking up from the finest clusters, a cluster is kept when its own mass is
-    at least the kept mass of its descendants. A lone top component spans all
-    clusters and is never kept by itself. Returns (level, label) of the first
-    node of every kept cluster.
+    Masses are added up from the finest level and choices passed down from the coarsest,
+    with one join between each level and the next.
     """
-    by_key = {(n["level"], n["label"]): n for n in nodes}
-    children: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for n in nodes:
-        if n["parent"] is not None:
-            children.setdefault((n["level"] + 1, n["parent"]), []).append((n["level"], n["label"]))
-    tops = [k for k, n in by_key.items() if n["level"] == levels - 1]
-
-    def chain(start):
-        """Nodes of the cluster that starts at ``start`` and the clusters it splits into."""
-        members, key = [start], start
-        while True:
-            kids = children.get(key, [])
-            if len(kids) == 1:
-                key = kids[0]
-                members.append(key)
-                continue
-            return members, kids
-
-    def mass(members):
-        return sum(by_key[k]["size"] / (cell * 2 ** k[0]) for k in members)
-
-    def solve(start, is_root):
-        members, kids = chain(start)
-        picked, below = [], 0.0
-        for kid in kids:
-            kid_picked, kid_score = solve(kid, False)
-            picked += kid_picked
-            below += kid_score
-        own = mass(members)
-        if not is_root and (not kids or own >= below):
-            return [start], own
-        return picked, below
-
-    chosen = []
-    for top in sorted(tops):
-        chosen += solve(top, is_root=len(tops) == 1)[0]
-    return chosen
+    at = [nodes.where(F.col("level") == level) for level in range(levels)]
+    solved: list[DataFrame] = []
+    for level, here in enumerate(at):
+        own = F.col("size") * F.lit(1 << (levels - 1 - level))
+        if not solved:
+            solved.append(here.withColumns({"own": own, "below": F.lit(0).cast("bigint"), "kids": F.lit(0).cast("bigint")}))
+            continue
+        kids = solved[-1].groupBy("side", F.col("parent").alias("label")).agg(
+            F.count(F.lit(1)).alias("kids"), F.sum("own").alias("kid_own"), F.sum("below").alias("kid_below"), F.sum(F.greatest("own", "below")).alias("kept")
+        )
+        single = F.col("kids") == 1
+        here = here.join(kids, ["side", "label"], "left").withColumns(
+            {
+                "own": own + F.when(single, F.col("kid_own")).otherwise(0),
+                "below": F.when(single, F.col("kid_below")).otherwise(F.coalesce("kept", F.lit(0))),
+                "kids": F.coalesce("kids", F.lit(0)),
+            }
+        )
+        solved.append(here.drop("kid_own", "kid_below", "kept"))
+    tops = solved[-1].groupBy("side").agg((F.count(F.lit(1)) > 1).alias("starts"))
+    row = solved[-1].join(tops, "side").withColumn("open", F.lit(True))
+    picked = None
+    for level in reversed(range(levels)):
+        row = row.withColumn("picked", F.col("open") & F.col("starts") & (F.col("own") >= F.col("below")))
+        found = row.where("picked").select("side", "level", "label", "size")
+        picked = found if picked is None else picked.unionByName(found)
+        if level:
+            above = row.select("side", F.col("label").alias("parent"), (F.col("open") & ~F.col("picked")).alias("open"), (F.col("kids") > 1).alias("starts"))
+            row = solved[level - 1].join(above, ["side", "parent"])
+    return picked
 
 
 def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataFrame:
@@ -177,12 +182,9 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
     dropoffs, ...) is clustered on its own. Level ``l`` uses cells ``2**l`` base
     cells wide, so density thresholds fall by half per level and the components
     of a level nest inside those of the next. All sides and levels go through
-    the same propagation rounds. The component tree (at most points /
-    min_cluster_size nodes per level and side) is the only thing brought to the
-    driver, to choose the clusters. Clusters are numbered 0, 1, ... per side by
+    the same propagation rounds. Clusters are numbered 0, 1, ... per side by
     decreasing size, ties by position.
     """
-    spark = points.sparkSession
     base = points.where(F.col("cx").isNotNull() & F.col("cy").isNotNull()).groupBy("side", "cx", "cy").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -200,9 +202,14 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
     counts = per_level[0]
     for more in per_level[1:]:
         counts = counts.unionByName(more)
-    cells, labels = _components(counts, params.min_samples, graph)
+    total = F.sum("n")
+    limits = base.groupBy("side").agg(
+        F.greatest(F.lit(params.min_samples), total * params.sample_share).alias("min_samples"),
+        F.greatest(F.lit(params.min_cluster_size), total * params.cluster_share).alias("min_size"),
+    )
+    cells, labels = _components(counts.join(limits.drop("min_size"), "side"), graph)
     sizes = labels.groupBy(*graph, "label").agg(F.sum("n").alias("size"), F.min(F.struct("cx", "cy")).alias("cell"))
-    sizes = sizes.where(F.col("size") >= params.min_cluster_size).checkpoint(eager=True)
+    sizes = sizes.join(limits, "side").where("size >= min_size")
     up = labels.select(
         "side", (F.col("level") - 1).alias("level"), F.col("cx").alias("px"), F.col("cy").alias("py"), F.col("label").alias("parent")
     )
@@ -210,20 +217,10 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
         {"px": F.floor(F.col("cell.cx") / 2).cast("bigint"), "py": F.floor(F.col("cell.cy") / 2).cast("bigint")}
     )
     linked = keyed.join(up, ["side", "level", "px", "py"], "left").select("side", "level", "label", "size", "parent")
-    # One row per component of at least min_cluster_size points: a bounded tree.
-    trees: dict[str, list[dict]] = {}
-    for r in linked.collect():
-        trees.setdefault(r["side"], []).append(
-            {"level": r["level"], "label": r["label"], "size": r["size"], "parent": r["parent"]}
-        )
-    picked_rows = []
-    for side, nodes in trees.items():
-        chosen = select_clusters(nodes, params.levels, params.cell)
-        sizes_of = {(n["level"], n["label"]): n["size"] for n in nodes}
-        ranked = sorted(chosen, key=lambda k: (-sizes_of[k], k[1], k[0]))
-        picked_rows += [(side, lvl, lab, i) for i, (lvl, lab) in enumerate(ranked)]
-    picked = spark.createDataFrame(picked_rows, "side string, level int, label bigint, cluster int")
-    # The chosen clusters number at most a few per side: a bounded broadcast.
+    picked = select_clusters(linked.checkpoint(eager=True), params.levels)
+    # Disjoint clusters that each hold a share of the points: at most 1 / cluster_share a side.
+    rank = F.row_number().over(Window.partitionBy("side").orderBy(F.desc("size"), "label", "level"))
+    picked = picked.select(*graph, "label", (rank - 1).alias("cluster")).checkpoint(eager=True)
     core_cluster = labels.join(F.broadcast(picked), [*graph, "label"]).select(*graph, "cx", "cy", "cluster")
     table = _with_border(cells, core_cluster, graph)
     out = base.select("side", "cx", "cy")
