@@ -9,12 +9,13 @@ taken for a secret, unless an allow-list pattern explains it.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Whole strings that look random and are no secrets: UUIDs and checksums of packages.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"(?:sha(?:1|256|384|512)|md5)[-:=].*",
+    r"(?:sha(?:1|256|384|512)|md5)[-=].*",
 )
 #: Alphabets and placeholders. They explain the part between separators that has them, not a whole path.
 PLACEHOLDER = re.compile(r"abcdefghij|0123456789|example|placeholder|x{6}", re.IGNORECASE)
@@ -92,13 +93,23 @@ def high_entropy_runs(text: str, bits: float, window: int = WINDOW) -> list[tupl
     return runs
 
 
-def outside(start: int, end: int, spans: list[tuple[int, int, str]], least: int) -> list[tuple[int, int]]:
-    """The parts of a stretch outside ``spans`` (by start) that have ``least`` characters or more."""
-    parts = []
-    for s, e, _ in spans:
-        if s < end and start < e:
-            parts.append((start, s))
-            start = e
+def covered(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` (by start) cover together, in order and apart."""
+    merged: list[tuple[int, int]] = []
+    for start, end, _ in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def outside(start: int, end: int, known: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
+    """The parts of a stretch outside the ``known`` ones, see covered(), that have ``least`` characters or more."""
+    parts, at = [], bisect_right(known, start, key=itemgetter(1))
+    while at < len(known) and known[at][0] < end:
+        parts.append((start, known[at][0]))
+        start, at = known[at][1], at + 1
     return [(s, e) for s, e in [*parts, (start, end)] if e - s >= least]
 
 
@@ -129,7 +140,7 @@ class SecretScanner:
 
     def entropy(self, text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
         """High-entropy stretches, without what the ``known`` spans (by start) cover of them."""
-        found = []
+        found, hidden = [], covered(known)
         for m in self.candidates(text):
             word = m.group()
             if word.isalpha():
@@ -138,7 +149,7 @@ class SecretScanner:
             if bits == math.inf or self.allowed and self.allowed.fullmatch(word):
                 continue
             for start, end in high_entropy_runs(word, bits, self.window):
-                rest = outside(m.start() + start, m.start() + end, known, self.window)
+                rest = outside(m.start() + start, m.start() + end, hidden, self.window)
                 found += [(s, e, "entropy") for s, e in rest]
         return found
 
