@@ -3,8 +3,8 @@
 Each model predicts the next character from up to ORDER characters before it. A long
 context that has been seen often decides; otherwise its estimate is blended with the
 one of the next shorter context (Witten-Bell smoothing). A URL without a rule is judged
-by the mean difference of its characters' log probabilities under both models, against
-the cut that best separates the URLs that have rules.
+by the mean difference of its characters' log probabilities under both models. The cut is
+the one that best separates the URLs with rules that were left out of the models.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from cabmeter.session import scratch_path
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 ORDER = 4
 _SYMBOLS = 256  # an unseen character has about this many rivals
+_PIECE = 256
+_HELD_OUT = 5  # one in so many URLs with a rule sets the cut instead of teaching the models
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -38,6 +40,20 @@ def match_rule(host: Column, path: Column, rules) -> tuple[Column, Column]:
     return name, verdict
 
 
+def _grams(urls: DataFrame, order: int) -> DataFrame:
+    """A row with ``gram`` for each character and the ``order`` before it, in place of host and path.
+
+    Long URLs are cut first: no row carries a whole one, and the work grows with its length.
+    """
+    padded = F.concat(F.lit("\u0002" * order), F.col("host"), F.col("path"), F.lit("\u0003"))
+    pieces = F.regexp_extract_all(padded, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    before = F.concat(F.array(F.lit("")), F.transform("_pieces", lambda piece: F.right(piece, F.lit(order))))
+    joined = F.zip_with("_pieces", F.slice(before, F.lit(1), F.size("_pieces")), lambda piece, start: F.concat(start, piece))
+    cut = urls.withColumn("_pieces", pieces).withColumn("_piece", F.explode(joined)).drop("host", "path", "_pieces")
+    placed = cut.withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_piece") - order)))
+    return placed.withColumn("gram", F.substring(F.col("_piece"), F.col("_at"), F.lit(order + 1))).drop("_piece", "_at")
+
+
 def _log_ratios(seen: DataFrame, order: int) -> DataFrame:
     """From (gram, allow, block) counts over ``order`` + 1 characters, the log ratio of
     the last character's probability after the others in both models."""
@@ -64,9 +80,10 @@ def judge_urls(pages: DataFrame, rules=RULES, order: int = ORDER, id_col: str =
 
     Returns ``id_col``, host, path, rule (null without one), score (mean log ratio for
     accepted against rejected URLs) and verdict (allow or block). The models learn from
-    all URLs that have a rule. Every row gives one row, repeated ones too. A null URL,
-    or one without host and path, scores 0; without rules on both sides the cut is 0,
-    and a score on the cut is allowed. Other columns are not read.
+    four in five of the URLs that have a rule, and the others set the cut. Every row gives
+    one row, repeated ones too. A null URL, or one without host and path, scores 0; if the
+    others do not have both verdicts the cut is 0, and a score on the cut is allowed. Other
+    columns are not read.
     """
     spark, path = pages.sparkSession, scratch_path(pages.sparkSession, "url-scores")
     host, tail = url_parts(F.col(url_col))
@@ -75,17 +92,17 @@ def judge_urls(pages: DataFrame, rules=RULES, order: int = ORDER, id_col: str =
     rows = rows.withColumns({"rule": rule, "_said": said})
     # Equal URLs are scored once, so that a very common one costs no more than any other.
     urls = rows.groupBy("host", "path", "_said").agg(F.count("*").alias("_count"))
-    padded = F.concat(F.lit("\u0002" * order), F.col("host"), F.col("path"), F.lit("\u0003"))
-    places = urls.withColumn("_padded", padded).select(
-        "*", F.explode(F.sequence(F.lit(1), F.length("_padded") - order)).alias("_at")
-    )
-    places = places.withColumn("gram", F.substring(F.col("_padded"), F.col("_at"), F.lit(order + 1)))
-    counts = {said: F.sum(F.when(F.col("_said") == said, F.col("_count")).otherwise(0)).alias(said) for said in ("allow", "block")}
-    ratios = _log_ratios(places.groupBy("gram").agg(*counts.values()), order)
-    scored = places.join(ratios, "gram").groupBy("host", "path", "_said", "_count").agg(F.avg("ratio").alias("score"))
-    scored.write.parquet(path)
-    scored = spark.read.parquet(path)
-    cut = _best_cut(scored.where("_said is not null"))
+    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(_HELD_OUT)) == 0
+    urls.withColumns({"_url": F.monotonically_increasing_id(), "_held_out": held_out}).write.parquet(f"{path}/urls")
+    urls = spark.read.parquet(f"{path}/urls")
+    places = _grams(urls, order)
+    learned = ~F.col("_held_out")
+    counts = [F.sum(F.when(learned & (F.col("_said") == said), F.col("_count")).otherwise(0)).alias(said) for said in ("allow", "block")]
+    ratios = _log_ratios(places.groupBy("gram").agg(*counts), order)
+    scores = places.select("_url", "gram").join(ratios, "gram").groupBy("_url").agg(F.avg("ratio").alias("score"))
+    urls.join(scores, "_url").write.parquet(f"{path}/scores")
+    scored = spark.read.parquet(f"{path}/scores")
+    cut = _best_cut(scored.where("_said is not null and _held_out"))
     rows = rows.join(scored.select("host", "path", "score"), ["host", "path"], "left")
     score = F.when((F.col("host") == "") & (F.col("path") == ""), 0.0).otherwise(F.col("score"))
     verdict = F.coalesce("_said", F.when(F.round("score", 2) >= cut, "allow").otherwise("block"))
