@@ -4,15 +4,16 @@ A shared line that is long enough not to recur by chance, or a shared run of sho
 that is, points each later document to the earliest one that has it. The two are aligned with patience diff: what occurs once
 in both gives fixed points in a common order, and the stretches between are aligned
 likewise. Aligned are not single lines but the shortest runs of lines with enough words,
-so a short line never takes the place of a long passage. Common runs are deleted from
-the later document, so the earliest copy of every line stays.
+so a short line never takes the place of a long passage. Each place of the earlier
+document is paired with one of the later, which is deleted there; the earliest copy of
+every line stays.
 """
 
 from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from itertools import accumulate
 
 import pyarrow as pa
@@ -105,18 +106,23 @@ def patience_diff(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def common_blocks(later: tuple, earlier: tuple) -> list[int]:
-    """Line numbers of ``later`` in runs of lines that ``earlier`` has too.
+    """Line numbers of ``later`` in runs of lines that are paired with a place of ``earlier``.
 
     Both are (first lines, numbers of lines, hashes) of runs that other documents share.
-    What is left is aligned again until nothing aligns any more, so runs that stand in
-    another order are found as well.
+    The alignment pairs what stands in a common order. Runs that moved are paired after
+    it, the first one left with the first place left, and so on. Each place is paired
+    once, so of a run that ``later`` has more often the rest stays.
     """
-    left, theirs, removed = list(zip(*later, strict=True)), earlier[2], set()
-    while same := {left[i][2] for i, _ in patience_diff([run for *_, run in left], theirs)}:
-        removed.update(line for at, size, run in left if run in same for line in range(at, at + size))
-        left = [entry for entry in left if entry[2] not in same]
-        theirs = [run for run in theirs if run not in same]
-    return sorted(removed)
+    starts, sizes, runs = later
+    paired = dict(patience_diff(runs, earlier[2]))
+    taken, free = set(paired.values()), defaultdict(deque)
+    for place, run in enumerate(earlier[2]):
+        if place not in taken:
+            free[run].append(place)
+    for i, run in enumerate(runs):
+        if i not in paired and free.get(run):
+            paired[i] = free[run].popleft()
+    return sorted({line for i in paired for line in range(starts[i], starts[i] + sizes[i])})
 
 
 def remove_lines(text: bytes, removed: set[int]) -> bytes:
@@ -140,7 +146,7 @@ def dedup_lines(
     ``min_words`` words stay. Returns for every row ``id_col``, the shortened text as
     ``text_col`` (null stays null), n_lines and n_removed (lines with a word), and the
     columns named in ``also``, whose names must differ from these. Lines
-    repeated inside one document stay. Rows with equal ids are compared with smaller ids
+    that a document repeats more often than the earlier one stay that much more often. Rows with equal ids are compared with smaller ids
     only, each by its own text; a null id shares nothing.
     Other columns are not read.
     """

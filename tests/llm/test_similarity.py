@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from cabmeter.llm.byte_dedup import LENGTH, remove_repeated_bytes
 from cabmeter.llm.components import connected_components
-from cabmeter.llm.line_dedup import dedup_lines, patience_diff
+from cabmeter.llm.line_dedup import common_blocks, dedup_lines, line_runs, patience_diff
 from cabmeter.llm.shingle_join import join_similar, linked_groups, signatures
 from cabmeter.llm.text import distinct, mix
 
@@ -156,3 +157,27 @@ def test_line_dedup_of_rows_with_equal_ids(spark):
     rows = [(1, a), (2, f"{a}\n{b}"), (2, f"{c}\n{a}"), (3, f"{b}\n{c}\nnew")]
     found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text) for r in found) == [(1, a), (2, b), (2, c), (3, "new")]
+
+
+def _paired(later, earlier):
+    """Which of the later lines, of six words each, are paired with an earlier one."""
+    sides = [line_runs("\n".join(f"{line} b c d e f" for line in lines).encode(), 6)[:3] for lines in (later, earlier)]
+    return common_blocks(*sides)
+
+
+def test_every_earlier_line_is_paired_once():
+    rng = np.random.default_rng(7)
+    for _ in range(500):
+        later, earlier = (rng.integers(0, 6, rng.integers(1, 12)).tolist() for _ in range(2))
+        removed = _paired(later, earlier)
+        assert Counter(later[i] for i in removed) == Counter(later) & Counter(earlier)
+
+
+def test_order_decides_which_repeated_line_goes():
+    assert _paired(["x", "p", "y", "p"], ["y", "p"]) == [2, 3]
+    assert _paired(["p", "y", "x", "p"], ["p", "y"]) == [0, 1]
+
+
+def test_lines_in_reversed_order_are_paired():
+    lines = list(range(3000))
+    assert _paired(lines[::-1], lines) == lines
