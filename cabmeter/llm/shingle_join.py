@@ -5,9 +5,9 @@ follows from t and the larger size. Sizes fall into bands, each with its own k.
 band, the space of shingles is cut into cells, and similar sets must be equal in some
 pairs of cells. With a small k all pairs of k + 3 cells are enumerated, three of which
 are equal at least. Otherwise there are so many parts of three cells that some hold one
-difference at most, and each of those has an equal pair. A signature is a pair of cells
-and the sum of the hashes in them. Sets near the top of a band also get the signatures
-of the next.
+difference at most, and each of those has an equal pair. A signature is a pair of cells,
+not both empty, and the sum of the hashes in them. Sets near the top of a band also get
+the signatures of the next.
 
 Texts that share a signature are compared exactly, in blocks of bounded size. A block
 returns the links that connect its texts, not all pairs.
@@ -50,25 +50,36 @@ def bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=1024)
-def cell_pairs(most: int) -> tuple[int, np.ndarray, np.ndarray, int]:
-    """Number of cells, the pairs of them to compare, and how many of the pairs are equal
-    in two sets that differ in ``most`` elements at least."""
+def cell_pairs(most: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of cells for sets that differ in ``most`` elements at most, and the pairs of them to compare."""
     if not most:
-        return 1, np.zeros(1, int), np.zeros(1, int), 1
+        return 1, np.zeros(1, int), np.zeros(1, int)
     if most <= 6:
-        return most + 3, *np.triu_indices(most + 3, 1), 3
+        return most + 3, *np.triu_indices(most + 3, 1)
     needed = most // 2 + 1
-    spare = 1 + needed // 10
-    first = 3 * np.arange(needed + spare)
-    return 3 * len(first), np.concatenate([first, first + 1, first]), np.concatenate([first + 1, first + 2, first + 2]), 1 + spare
+    first = 3 * np.arange(needed + 1 + needed // 10)
+    return 3 * len(first), np.concatenate([first, first + 1, first]), np.concatenate([first + 1, first + 2, first + 2])
+
+
+def equal_pairs(most: int, differences: int) -> int:
+    """How many pairs of cell_pairs(most) are equal, at least, in two sets with so many differences."""
+    cells = cell_pairs(most)[0]
+    if most <= 6:
+        same = cells - differences
+        return max(1, same * (same - 1) // 2)
+    # One difference in a part of three cells leaves one equal pair of three, a second one leaves none.
+    parts = cells // 3
+    return 2 * parts - differences if differences > parts else 3 * parts - 2 * differences
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Sets with ``percent`` per cent similarity or more share one of these at least.
 
-    Pairs of empty cells say nothing and would bring unrelated sets together. They are
-    left out where a set has fewer of them than the equal pairs that a similar set must
-    share with it, for then one of those is not empty.
+    Similar sets have many equal pairs of cells, so each set can leave out as many but
+    one, those with the fewest shingles: they say little and would bring unrelated sets
+    together, the more the larger the corpus. Pairs of empty cells say nothing and always
+    go. The few sets with too many of them get their smallest hashes as well: of two
+    similar sets that both have these, one is in common.
     """
     size = len(shingles)
     if not size:
@@ -78,16 +89,21 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
     made = []
     for b in (band, band + 1):
-        if b > band and size * 100 // percent < firsts[b]:
+        largest = min(size * 100 // percent, int(firsts[b + 1]) - 1)
+        if largest < firsts[b]:
             break
-        cells, one, other, equal = cell_pairs(int(most[b]))
+        cells, one, other = cell_pairs(int(most[b]))
         limits = (np.arange(1, cells, dtype=np.float64) * (2.0**64 / cells)).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(shingles, limits), [size]])
         cell = sums[ends[1:]] - sums[ends[:-1]]
         pairs = mix(cell[one] + np.uint64(3) * cell[other] + mix(np.arange(len(one), dtype=np.uint64) + np.uint64(b << 40)))
-        filled = np.diff(ends) > 0
-        empty = ~(filled[one] | filled[other])
-        made.append(pairs[~empty] if empty.sum() < equal else pairs)
+        filled = np.diff(ends)[one] + np.diff(ends)[other]
+        equal = equal_pairs(int(most[b]), (size + largest) * (100 - percent) // (100 + percent))
+        fullest = np.argsort(-filled, kind="stable")[: len(one) - equal + 1]
+        told = fullest[filled[fullest] > 0]
+        made.append(pairs[told])
+        if len(told) < len(fullest):
+            made.append(mix(shingles[: size - -(-size * percent // 100) + 1] ^ np.uint64(b)))
     return distinct(np.concatenate(made))
 
 

@@ -80,6 +80,14 @@ def test_similar_sets_share_a_signature():
     assert seen > 500
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_sets_share_no_signature(percent):
+    rng = np.random.default_rng(6)
+    sets = [distinct(mix(rng.integers(0, 1 << 60, int(size)).astype(np.uint64))) for size in rng.integers(10, 400, 500)]
+    every = np.concatenate([signatures(s, percent) for s in sets])
+    assert len(distinct(every)) == len(every)
+
+
 def test_groups_need_no_direct_link():
     chain = [np.arange(i, i + 20, dtype=np.uint64) for i in range(5)] + [np.arange(100, 120, dtype=np.uint64)]
     assert linked_groups(chain, 90).tolist() == [0, 0, 0, 0, 0, 5]
