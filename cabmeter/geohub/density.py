@@ -64,11 +64,12 @@ def _key(cx: Column, cy: Column) -> Column:
     return cx * F.lit(1 << 31) + cy
 
 
-def _components(counts: DataFrame, graph: list[str]) -> tuple[DataFrame, DataFrame]:
+def _components(counts: DataFrame, min_samples: Column | int, graph: list[str]) -> tuple[DataFrame, DataFrame]:
     """Core flags of occupied cells and the component label of every core cell.
 
-    ``counts`` holds (graph..., cx, cy, n, min_samples); each distinct value of the
-    ``graph`` columns is a separate grid, and all grids are solved in the same rounds.
+    ``counts`` holds (graph..., cx, cy, n); each distinct value of the ``graph`` columns
+    is a separate grid, and all grids are solved in the same rounds. A cell is core if
+    ``min_samples`` points, a number or a column of ``counts``, lie in it and around it.
     Returns ``cells`` (graph..., cx, cy, n, core) and ``labels``
     (graph..., cx, cy, n, label), where a label is the packed key of the
     component's smallest cell.
@@ -78,7 +79,7 @@ def _components(counts: DataFrame, graph: list[str]) -> tuple[DataFrame, DataFra
     hood = spread.groupBy(*g, (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")).agg(
         F.sum("n").alias("hood")
     )
-    cells = counts.join(hood, [*g, "cx", "cy"], "left").withColumn("core", F.col("hood") >= F.col("min_samples"))
+    cells = counts.join(hood, [*g, "cx", "cy"], "left").withColumn("core", F.col("hood") >= min_samples)
     cells = cells.select(*g, "cx", "cy", "n", "core").checkpoint(eager=True)
     core = cells.where("core").select(*g, "cx", "cy", "n")
     labels = core.select(*g, "cx", "cy", _key(F.col("cx"), F.col("cy")).alias("label")).checkpoint(eager=True)
@@ -207,7 +208,7 @@ def cell_clusters(points: DataFrame, params: GridParams = GridParams()) -> DataF
         F.greatest(F.lit(params.min_samples), total * params.sample_share).alias("min_samples"),
         F.greatest(F.lit(params.min_cluster_size), total * params.cluster_share).alias("min_size"),
     )
-    cells, labels = _components(counts.join(limits.drop("min_size"), "side"), graph)
+    cells, labels = _components(counts.join(limits.drop("min_size"), "side"), F.col("min_samples"), graph)
     sizes = labels.groupBy(*graph, "label").agg(F.sum("n").alias("size"), F.min(F.struct("cx", "cy")).alias("cell"))
     sizes = sizes.join(limits, "side").where("size >= min_size")
     up = labels.select(
