@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabmeter.functions import geo
 from cabmeter.operators import clean, distribution, features, join, metrics, profile, split
@@ -148,6 +149,18 @@ def test_random_split_exact_size(spark):
     assert sum(r.split == "validate" for r in out) == 2 and len(out) == 7
 
 
+def test_a_split_sorts_no_rows_and_divides_equal_ones(spark):
+    rows = spark.range(90).select((F.col("id") % 3).alias("a"), F.lit("x").alias("b"))
+    for size in (0.0, 0.25, 0.5, 1.0):
+        out = split.random_split(rows, size, keep=["a"])
+        assert out.columns == ["a", "split"] and out.count() == 90
+        assert out.where("split = 'validate'").count() == -(-90 * size // 1)
+        assert sorted(r.a for r in out.select("a").collect()) == [0] * 30 + [1] * 30 + [2] * 30
+    plan = split.random_split(spark.range(1000), 0.2)._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+
 def test_constant_column_has_null_correlation(spark):
     df = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0), (1.0, 3.0)], "c double, trip_duration double")
     row = profile.pearson_with(df, "trip_duration", ["c"]).first()
